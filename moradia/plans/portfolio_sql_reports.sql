@@ -1,0 +1,60 @@
+-- Rows of each portfolio report and of the paid-payments-by-stage view.
+SELECT 'state_overview' AS relatorio, count(*)::BIGINT AS linhas FROM (
+WITH g AS (
+    SELECT m.uf, count(p.id_projeto)::BIGINT AS total_projetos,
+           sum(p.unidades_previstas)::BIGINT AS total_unidades_previstas,
+           sum(p.unidades_entregues)::BIGINT AS total_unidades_entregues
+    FROM projetos p JOIN municipios m ON p.id_municipio = m.id_municipio
+    GROUP BY m.uf
+)
+SELECT *, CASE WHEN total_unidades_previstas <> 0 THEN (sign(total_unidades_entregues) * sign(total_unidades_previstas) * ((abs(total_unidades_entregues)::HUGEINT * 20000 + abs(total_unidades_previstas)::HUGEINT) // (2 * abs(total_unidades_previstas)::HUGEINT)))::DOUBLE / 100 END AS total_porcentagem
+FROM g
+ORDER BY total_porcentagem DESC NULLS LAST
+)
+UNION ALL
+SELECT 'overdue_projects' AS relatorio, count(*)::BIGINT AS linhas FROM (
+SELECT p.nome_projeto, m.nome_municipio, m.uf, p.due AS dt_conclusao_prevista,
+           (DATE '2026-05-01' - p.due)::BIGINT AS dias_atraso, p.valor_total
+    FROM (SELECT *, CASE WHEN regexp_full_match(dt_conclusao_prevista, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(dt_conclusao_prevista, '%Y-%m-%d')::DATE END AS due FROM projetos WHERE situacao = 'Em execução') p
+    JOIN municipios m ON p.id_municipio = m.id_municipio
+    WHERE p.due < DATE '2026-05-01'
+ORDER BY dias_atraso DESC
+)
+UNION ALL
+SELECT 'underfunded_projects' AS relatorio, count(*)::BIGINT AS linhas FROM (
+WITH p AS (
+    SELECT nome_projeto, id_municipio, valor_total, valor_repassado,
+           valor_total - valor_repassado AS valor_pendente,
+           CASE WHEN (valor_total * 100) <> 0 THEN (sign((valor_repassado * 100)) * sign((valor_total * 100)) * ((abs((valor_repassado * 100))::HUGEINT * 20000 + abs((valor_total * 100))::HUGEINT) // (2 * abs((valor_total * 100))::HUGEINT)))::DOUBLE / 100 END AS valor_percentual
+    FROM projetos
+    WHERE situacao IS NOT NULL AND situacao NOT IN ('Cancelado', 'Em análise')
+)
+SELECT p.nome_projeto, m.nome_municipio, m.uf, p.valor_total, p.valor_repassado, p.valor_pendente, p.valor_percentual
+FROM p JOIN municipios m ON p.id_municipio = m.id_municipio
+WHERE p.valor_percentual < 50
+ORDER BY valor_percentual DESC
+)
+UNION ALL
+SELECT 'beneficiary_profile' AS relatorio, count(*)::BIGINT AS linhas FROM (
+WITH g AS (
+    SELECT p.programa, count(b.id_beneficiario) AS total_beneficiario, count(*) AS n,
+           count(*) FILTER (WHERE b.sexo = 'F') AS fem,
+           count(*) FILTER (WHERE p.modalidade = 'Faixa 1') AS benf,
+           sum(b.renda_mensal) AS renda_sum, count(b.renda_mensal) AS renda_n
+    FROM beneficiarios b JOIN projetos p ON b.id_projeto = p.id_projeto
+    GROUP BY p.programa
+)
+SELECT programa, total_beneficiario::BIGINT AS total_beneficiario,
+       CASE WHEN n <> 0 THEN (sign(fem) * sign(n) * ((abs(fem)::HUGEINT * 20000 + abs(n)::HUGEINT) // (2 * abs(n)::HUGEINT)))::DOUBLE / 100 END AS percent_fem,
+       CASE WHEN n <> 0 THEN (sign(benf) * sign(n) * ((abs(benf)::HUGEINT * 20000 + abs(n)::HUGEINT) // (2 * abs(n)::HUGEINT)))::DOUBLE / 100 END AS percent_benf,
+       CASE WHEN renda_n <> 0 THEN renda_sum::DOUBLE * 1.0 / renda_n::DOUBLE END AS renda_media
+FROM g
+)
+UNION ALL
+SELECT 'vw_pagamentos_por_etapa' AS relatorio, count(*)::BIGINT AS linhas FROM (
+SELECT etapa, count(*)::BIGINT AS total_pagamentos_pago, sum(valor_pago) AS soma_valores_pg,
+       CASE WHEN count(valor_pago) <> 0 THEN sum(valor_pago)::DOUBLE * 1.0 / count(valor_pago)::DOUBLE END AS ticket_med
+FROM pagamentos
+WHERE status_pagamento = 'Pago'
+GROUP BY etapa
+)

@@ -25,6 +25,12 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*(normalize_header(c) for c in df.columns))
 
 
+def header_listing(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: its 1-based position and its name."""
+    schema = T.StructType([T.StructField("posicao", T.LongType()), T.StructField("nome", T.StringType())])
+    return spark.createDataFrame(list(enumerate(df.columns, start=1)), schema)
+
+
 def _typed(c: Column, dtype: T.DataType) -> Column:
     """Cast text to ``dtype`` without failing on bad values (they become null)."""
     if isinstance(dtype, T.StringType):

@@ -31,6 +31,13 @@ def load_portfolio(spark: SparkSession, folder: str) -> Portfolio:
     return Portfolio(*(read_table(spark, folder, name) for name in Portfolio._fields))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system (HDFS, S3, local)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as a Parquet dataset, replacing earlier output; returns its path.
 
