@@ -20,15 +20,24 @@ BROADCAST_ROW_LIMIT = 200_000
 MUNICIPALITY_ATTRIBUTES = ("nome_municipio", "uf", "populacao", "idhm", "deficit_habitacional")
 
 
+# Outcomes of earlier size checks, by (semantic plan, input files, bound): the
+# same plan over the same files has the same rows, and a rewritten table has
+# new file names, so a stale answer cannot be reused.
+_BOUND_CHECKS: dict[tuple, bool] = {}
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
     table; above the bound the join falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    bounded = _BOUND_CHECKS.get(key)
+    if bounded is None:
+        bounded = df.limit(max_rows + 1).count() <= max_rows
+        _BOUND_CHECKS[key] = bounded
+    return F.broadcast(df) if bounded else df
 
 
 def municipality_lookup(municipios: DataFrame, columns=MUNICIPALITY_ATTRIBUTES) -> DataFrame:
