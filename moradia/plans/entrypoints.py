@@ -18,11 +18,25 @@ from moradia.operators.audit import audit_null_keys as _audit_null_keys
 from moradia.operators.audit import quality_report as _quality_report
 from moradia.plans import indicators, reports, summaries
 from moradia.rules import AS_OF_DEFAULT, BACKFILL_DEFAULT, TOP_K_DEFAULT
-from moradia.sources.tables import load_portfolio, read_table
+from moradia.sources.tables import read_raw
+
+
+class _Tables:
+    """Raw tables of a folder, each read on first use only."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._read = spark, folder, {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_raw(self._spark, self._folder, name)
+        return self._read[name]
 
 
 def _cleaned(spark: SparkSession, folder: str):
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return (
         raw.municipios,
         cleaning.clean_projects(raw.projetos),
@@ -36,12 +50,12 @@ def _cleaned(spark: SparkSession, folder: str):
 
 def clean_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Projects with their three date columns parsed strictly."""
-    return cleaning.clean_dates(read_table(spark, folder, "projetos"))
+    return cleaning.clean_dates(read_raw(spark, folder, "projetos"))
 
 
 def flag_status_conflict(spark: SparkSession, folder: str) -> DataFrame:
     """Projects with a completion date but a status other than completed."""
-    projetos = cleaning.clean_dates(read_table(spark, folder, "projetos"))
+    projetos = cleaning.clean_dates(read_raw(spark, folder, "projetos"))
     return cleaning.flag_status_conflict(projetos).select(
         "id_projeto", "situacao", "dt_conclusao_real", "flag_inconsistencia"
     )
@@ -49,42 +63,42 @@ def flag_status_conflict(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers above the contracted value, labelled and capped."""
-    return cleaning.cap_transfers(read_table(spark, folder, "projetos")).select(
+    return cleaning.cap_transfers(read_raw(spark, folder, "projetos")).select(
         "id_projeto", "valor_total", "valor_repassado", "flag_inconsistencia_valor"
     )
 
 
 def validate_cpf_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Beneficiaries whose tax id does not fit the mask."""
-    return cleaning.validate_cpf_mask(read_table(spark, folder, "beneficiarios")).select(
+    return cleaning.validate_cpf_mask(read_raw(spark, folder, "beneficiarios")).select(
         "id_beneficiario", "cpf", "flag_cpf_invalido"
     )
 
 
 def derive_income_band(spark: SparkSession, folder: str) -> DataFrame:
     """Income band of each beneficiary from monthly income."""
-    return cleaning.derive_income_band(read_table(spark, folder, "beneficiarios")).select(
+    return cleaning.derive_income_band(read_raw(spark, folder, "beneficiarios")).select(
         "id_beneficiario", "renda_mensal", "faixa_calculada"
     )
 
 
 def normalize_band_label(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical band named by each declared free-text band label."""
-    return cleaning.normalize_band_label(read_table(spark, folder, "beneficiarios")).select(
+    return cleaning.normalize_band_label(read_raw(spark, folder, "beneficiarios")).select(
         "id_beneficiario", "faixa_renda", "faixa_normalizada"
     )
 
 
 def reconcile_income_band(spark: SparkSession, folder: str) -> DataFrame:
     """Declared band replaced by the income band, disagreements flagged."""
-    return cleaning.reconcile_income_band(read_table(spark, folder, "beneficiarios")).select(
+    return cleaning.reconcile_income_band(read_raw(spark, folder, "beneficiarios")).select(
         "id_beneficiario", "renda_mensal", "faixa_renda_original", "faixa_renda", "flag_faixa_renda_inconsistente"
     )
 
 
 def flag_early_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payments labelled by whether they precede their project's start."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return cleaning.flag_early_payments(raw.pagamentos, raw.projetos).select(
         "id_pagamento", "id_projeto", "dt_pagamento", "dt_inicio", "flag_data_invalida"
     )
@@ -92,18 +106,18 @@ def flag_early_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_projects(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned project table."""
-    return cleaning.clean_projects(read_table(spark, folder, "projetos"))
+    return cleaning.clean_projects(read_raw(spark, folder, "projetos"))
 
 
 def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned payment table."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return cleaning.clean_payments(raw.pagamentos, raw.projetos)
 
 
 def clean_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned beneficiary table."""
-    return cleaning.clean_beneficiaries(read_table(spark, folder, "beneficiarios"))
+    return cleaning.clean_beneficiaries(read_raw(spark, folder, "beneficiarios"))
 
 
 def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +132,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned projects with municipality attributes, orphans kept."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return indicators.enrich_projects(cleaning.clean_projects(raw.projetos), raw.municipios)
 
 
@@ -127,43 +141,43 @@ def enrich_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Projects, units and percent delivered per state."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return reports.state_overview(raw.projetos, raw.municipios)
 
 
 def overdue_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Projects under way past their planned date."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return reports.overdue_projects(raw.projetos, raw.municipios, AS_OF_DEFAULT)
 
 
 def underfunded_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Projects that received under half of their contracted value."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return reports.underfunded_projects(raw.projetos, raw.municipios)
 
 
 def beneficiary_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Beneficiary head count, sex and band shares, mean income per programme."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return reports.beneficiary_profile(raw.beneficiarios, raw.projetos)
 
 
 def payments_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Paid payments per construction stage."""
-    return reports.payments_by_stage(read_table(spark, folder, "pagamentos"))
+    return reports.payments_by_stage(read_raw(spark, folder, "pagamentos"))
 
 
 def stage_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the paid-payments-by-stage view and returns its rows."""
-    return reports.publish_stage_view(spark, read_table(spark, folder, "pagamentos"))
+    return reports.publish_stage_view(spark, read_raw(spark, folder, "pagamentos"))
 
 
 # ---------------------------------------------------------------- indicators
 
 
 def _clean_projects_and_municipalities(spark: SparkSession, folder: str):
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return cleaning.clean_projects(raw.projetos), raw.municipios
 
 
@@ -213,35 +227,35 @@ def risk_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Overdue projects under way per state."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return summaries.overdue_by_state(reports.overdue_projects(raw.projetos, raw.municipios, AS_OF_DEFAULT))
 
 
 def early_payments_by_project(spark: SparkSession, folder: str) -> DataFrame:
     """Payments dated before their project's start, per project."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return summaries.early_payments_by_project(raw.pagamentos, raw.projetos)
 
 
 def payments_by_stage_status(spark: SparkSession, folder: str) -> DataFrame:
     """All payments per stage and status."""
-    return summaries.payments_by_stage_status(read_table(spark, folder, "pagamentos"))
+    return summaries.payments_by_stage_status(read_raw(spark, folder, "pagamentos"))
 
 
 def beneficiary_checks_by_programme(spark: SparkSession, folder: str) -> DataFrame:
     """Beneficiary rows, invalid tax ids and band mismatches per programme."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return summaries.beneficiary_checks_by_programme(cleaning.clean_beneficiaries(raw.beneficiarios), raw.projetos)
 
 
 def band_mismatch_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Declared against income-derived band, with counts."""
-    return summaries.band_mismatch_matrix(read_table(spark, folder, "beneficiarios"))
+    return summaries.band_mismatch_matrix(read_raw(spark, folder, "beneficiarios"))
 
 
 def state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Overview, efficiency and deficit coverage side by side per state."""
-    raw = load_portfolio(spark, folder)
+    raw = _Tables(spark, folder)
     return summaries.state_scorecard(raw.projetos, raw.municipios)
 
 

@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +57,22 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
+# Independent writes submitted at once; Spark schedules their tasks side by side.
+MAX_CONCURRENT_WRITES = 4
+
+
+def run_concurrently(actions: dict[str, Callable[[], object]], workers: int = MAX_CONCURRENT_WRITES) -> dict:
+    """Run independent Spark actions from separate driver threads; returns their results.
+
+    Each action is its own Spark job; submitting them together lets the
+    scheduler fill the cluster with the tasks of all of them instead of
+    waiting for the slowest stage of each in turn. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(actions)))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 # ---------------------------------------------------------------- raw input
 
 
@@ -130,8 +148,7 @@ def clean_portfolio(spark: SparkSession, raw_folder: str, out_folder: str, run_i
         "pagamentos": cleaning.clean_payments(raw.pagamentos, raw.projetos),
         "beneficiarios": cleaning.clean_beneficiaries(raw.beneficiarios),
     }
-    for name, df in cleaned.items():
-        write_table(df, layer, name)
+    run_concurrently({name: (lambda df=df, name=name: write_table(df, layer, name)) for name, df in cleaned.items()})
     written = {name: read_table(spark, layer, name) for name in cleaned}
     report = quality_report(written["municipios"], written["projetos"], written["pagamentos"], written["beneficiarios"])
     write_table(report.coalesce(1), layer, "quality_report")
@@ -146,12 +163,16 @@ def csv_export(spark: SparkSession, cleaned_folder: str, out_folder: str) -> Dat
     while the export runs, so the data is not read a second time.
     """
     _require_layer(spark, cleaned_folder, None)
-    counts = []
-    for name in ("municipios", "projetos", "pagamentos", "beneficiarios"):
+    names = ("municipios", "projetos", "pagamentos", "beneficiarios")
+
+    def export(name: str) -> int:
         observation = Observation(f"rows_{name}")
         df = read_table(spark, cleaned_folder, name).observe(observation, F.count(F.lit(1)).alias("rows"))
         write_csv_table(df, f"{out_folder.rstrip('/')}/{name}")
-        counts.append((name, int(observation.get["rows"])))
+        return int(observation.get["rows"])
+
+    written = run_concurrently({name: (lambda name=name: export(name)) for name in names})
+    counts = [(name, written[name]) for name in names]
     schema = T.StructType([T.StructField("tabela", T.StringType()), T.StructField("linhas", T.LongType())])
     return spark.createDataFrame(counts, schema)
 
@@ -189,9 +210,13 @@ def build_indicators(
         "deficit_coverage": indicators.deficit_coverage(projetos, municipios),
         "project_risk": indicators.project_risk(projetos, municipios, as_of),
     }
-    for name, df in parts.items():
-        # Per-state and top-k results are a few dozen rows: one file is enough.
-        write_table(df if name == "project_risk" else df.coalesce(1), layer, name)
+    # Per-state and top-k results are a few dozen rows: one file is enough.
+    run_concurrently(
+        {
+            name: (lambda df=df, name=name: write_table(df if name == "project_risk" else df.coalesce(1), layer, name))
+            for name, df in parts.items()
+        }
+    )
     written = {name: read_table(spark, layer, name) for name in parts}
     report = indicators.consolidated_report(
         written["delivery_efficiency"],

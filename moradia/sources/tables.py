@@ -5,6 +5,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from moradia.schemas import RAW_SCHEMAS
 
 
 class Portfolio(NamedTuple):
@@ -21,14 +24,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one table; Catalyst prunes columns and pushes filters into the scan.
+
+    With ``schema`` the columns are taken by name with the declared types and
+    no file footer is read while planning; without it the schema is inferred.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
+
+
+def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read raw portfolio table ``name`` with its declared schema."""
+    return read_table(spark, folder, name, RAW_SCHEMAS[name])
 
 
 def load_portfolio(spark: SparkSession, folder: str) -> Portfolio:
-    """Read the four tables of a portfolio folder."""
-    return Portfolio(*(read_table(spark, folder, name) for name in Portfolio._fields))
+    """Read the four raw tables of a portfolio folder with their declared schemas."""
+    return Portfolio(*(read_raw(spark, folder, name) for name in Portfolio._fields))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -41,3 +41,38 @@ def test_beneficiaries_are_aggregated_before_the_project_join(spark, sf0001):
 def test_grand_totals_are_scalar_subqueries(spark, sf0001):
     text = plan(entrypoints.modality_share(spark, sf0001))
     assert "Subquery" in text and "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_hot_project_partition_is_split_when_projects_are_not_broadcast(spark, sf001, scratch):
+    from moradia.operators import cleaning
+    from moradia.sources.tables import read_raw, write_table
+
+    # Payments landed as several files, as on a cluster, so the hot project's
+    # shuffle partition is made of several map outputs that can be split.
+    write_table(read_raw(spark, sf001, "pagamentos").repartition(8), scratch, "pagamentos")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        payments = read_raw(spark, scratch, "pagamentos")
+        df = cleaning.clean_payments(payments, read_raw(spark, sf001, "projetos"))
+        assert df.count() == cleaning.clean_payments(read_raw(spark, sf001, "pagamentos"),
+                                                     read_raw(spark, sf001, "projetos")).count()
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in plan(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
