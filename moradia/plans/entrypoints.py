@@ -11,7 +11,6 @@ do so under a fresh folder of the shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moradia.operators import cleaning
 from moradia.operators.audit import audit_null_keys as _audit_null_keys
@@ -265,5 +264,18 @@ def risk_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.risk_backfill(projetos, municipios, BACKFILL_DEFAULT)
 
 
-def _count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("linhas"))
+def transfer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid payments against the recorded transfer, per project row."""
+    raw = _Tables(spark, folder)
+    return summaries.transfer_reconciliation(raw.pagamentos, raw.projetos)
+
+
+def monthly_paid_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid payments per month and stage."""
+    return summaries.monthly_paid_by_stage(read_raw(spark, folder, "pagamentos"))
+
+
+def beneficiaries_per_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Beneficiaries housed per delivered dwelling, per project row."""
+    raw = _Tables(spark, folder)
+    return summaries.beneficiaries_per_unit(raw.beneficiarios, raw.projetos)

@@ -19,7 +19,7 @@ from moradia.functions.dates import to_date_column
 from moradia.functions.ratios import ratio_or_null
 from moradia.operators.joins import project_start_dates
 from moradia.plans import indicators, reports
-from moradia.rules import DATE_INVALID, RiskRules
+from moradia.rules import DATE_INVALID, PAYMENT_PAID, RiskRules
 
 
 def risk_by_state(risk: DataFrame) -> DataFrame:
@@ -195,3 +195,66 @@ def risk_backfill(
             F.sum(F.when(F.col("late"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("atrasados"),
         )
     )
+
+
+def transfer_reconciliation(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame:
+    """Per project row: paid payments against the transfer the project records.
+
+    Payments with status exactly ``Pago`` are summed per project first (a
+    project-sized table), then attached to every project row with an id;
+    projects without paid payments show 0. ``diferenca`` is the recorded
+    transfer minus the paid total (null when the transfer is null).
+    """
+    paid = (
+        pagamentos.where((F.col("status_pagamento") == PAYMENT_PAID) & F.col("id_projeto").isNotNull())
+        .groupBy("id_projeto")
+        .agg(F.count(F.lit(1)).alias("pagamentos_pagos"), F.sum("valor_pago").alias("valor_pago_total"))
+    )
+    projects = projetos.select("id_projeto", "valor_total", "valor_repassado").where(F.col("id_projeto").isNotNull())
+    joined = projects.join(paid, on="id_projeto", how="left")
+    paid_total = F.coalesce(F.col("valor_pago_total"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
+    return joined.select(
+        "id_projeto",
+        "valor_total",
+        "valor_repassado",
+        F.coalesce(F.col("pagamentos_pagos"), F.lit(0)).cast("bigint").alias("pagamentos_pagos"),
+        paid_total.alias("valor_pago_total"),
+        (F.col("valor_repassado") - paid_total).alias("diferenca"),
+    )
+
+
+def monthly_paid_by_stage(pagamentos: DataFrame) -> DataFrame:
+    """Per month of payment date and stage: count and amount of ``Pago`` payments.
+
+    The month is the first day of the parsed payment date's month; payments
+    without a valid date form the null month. Stage text is compared exactly.
+    """
+    month = F.trunc(to_date_column(pagamentos, "dt_pagamento"), "month")
+    return (
+        pagamentos.where(F.col("status_pagamento") == PAYMENT_PAID)
+        .select(month.alias("mes"), "etapa", "valor_pago")
+        .groupBy("mes", "etapa")
+        .agg(F.count(F.lit(1)).alias("pagamentos"), F.sum("valor_pago").alias("valor_pago"))
+    )
+
+
+def beneficiaries_per_unit(beneficiarios: DataFrame, projetos: DataFrame) -> DataFrame:
+    """Per project row: beneficiary rows housed against dwellings delivered.
+
+    Beneficiaries are counted per project first; every project row with an id
+    gets its count (0 when none). ``beneficiarios_por_unidade`` is null when
+    no unit was delivered.
+    """
+    housed = reports.beneficiaries_per_project(beneficiarios, {"beneficiarios": F.count(F.lit(1))})
+    projects = projetos.select("id_projeto", "unidades_previstas", "unidades_entregues").where(
+        F.col("id_projeto").isNotNull()
+    )
+    joined = projects.join(housed, on="id_projeto", how="left")
+    count = F.coalesce(F.col("beneficiarios"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "id_projeto",
+        "unidades_previstas",
+        "unidades_entregues",
+        count.alias("beneficiarios"),
+        ratio_or_null(count, F.col("unidades_entregues")).alias("beneficiarios_por_unidade"),
+    )
