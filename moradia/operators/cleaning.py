@@ -133,7 +133,11 @@ def flag_early_payments(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame
     than the start, else ``Data Válida``; ``Data não informada`` on every row
     when the table has no payment-date column.
     """
-    starts = project_start_dates(projetos)
+    return attach_start_dates(pagamentos, project_start_dates(projetos))
+
+
+def attach_start_dates(pagamentos: DataFrame, starts: DataFrame) -> DataFrame:
+    """The early-payment rule given the ``(id_projeto, dt_inicio)`` rows of the projects."""
     if "dt_pagamento" in pagamentos.columns:
         payments = pagamentos.withColumn("dt_pagamento", to_date_column(pagamentos, "dt_pagamento"))
     else:

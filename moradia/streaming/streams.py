@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moradia.operators import cleaning
+from moradia.operators.joins import project_start_dates
 from moradia.functions.ratios import ratio_or_null
 from moradia.rules import PAYMENT_PAID
 from moradia.schemas import BENEFICIARIOS, PAGAMENTOS
 from moradia.session import new_run_dir
-from moradia.sources.tables import read_table
+from moradia.sources.tables import read_raw
 
 
 def table_stream_path(folder: str, name: str) -> str:
@@ -60,11 +61,18 @@ def stream_clean_payments(
 ) -> StreamingQuery:
     """Clean streamed payments and append them to ``output``.
 
-    Each micro-batch is joined to the project table (a stream-static left
-    join, so unmatched payments are kept and repeated project rows repeat
-    the payment) and labelled like the batch cleaning job.
+    Each micro-batch is joined to the project start dates (a stream-static
+    left join, so unmatched payments are kept and repeated project rows
+    repeat the payment) and labelled like the batch cleaning job. The start
+    dates are prepared once: hash-partitioned by project id and kept on the
+    executors, so a micro-batch shuffles only its own payments instead of the
+    whole project table. Call ``unpersist()`` on ``query.start_dates`` once
+    the query has stopped.
     """
-    return _to_files(cleaning.clean_payments(payments, projetos), output, checkpoint, available_now)
+    starts = project_start_dates(projetos).repartition("id_projeto").persist()
+    query = _to_files(cleaning.attach_start_dates(payments, starts), output, checkpoint, available_now)
+    query.start_dates = starts
+    return query
 
 
 def stream_beneficiary_checks(
@@ -130,9 +138,12 @@ def stream_clean_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_clean_payments")
     payments = read_arrivals(spark, table_stream_path(folder, "pagamentos"), PAGAMENTOS)
     query = stream_clean_payments(
-        spark, payments, read_table(spark, folder, "projetos"), f"{run}/output", f"{run}/checkpoint"
+        spark, payments, read_raw(spark, folder, "projetos"), f"{run}/output", f"{run}/checkpoint"
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.start_dates.unpersist()
     return spark.read.parquet(f"{run}/output")
 
 

@@ -27,10 +27,13 @@ def test_payments_stream_resumes_without_loss_or_repeats(spark, sf0001, scratch)
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     land(first, landing, 3)
     payments = streams.read_arrivals(spark, landing, PAGAMENTOS, max_files_per_trigger=1)
-    streams.stream_clean_payments(spark, payments, projetos, out, ckpt).awaitTermination()
-    land(rest, landing, 2)
-    payments = streams.read_arrivals(spark, landing, PAGAMENTOS, max_files_per_trigger=1)
-    streams.stream_clean_payments(spark, payments, projetos, out, ckpt).awaitTermination()
+    for _ in range(2):
+        query = streams.stream_clean_payments(spark, payments, projetos, out, ckpt)
+        query.awaitTermination()
+        query.start_dates.unpersist()
+        land(rest, landing, 2)
+        rest = rest.limit(0)
+        payments = streams.read_arrivals(spark, landing, PAGAMENTOS, max_files_per_trigger=1)
     assert rows(spark.read.parquet(out)) == rows(cleaning.clean_payments(pagamentos, projetos))
 
 
