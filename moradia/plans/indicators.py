@@ -71,12 +71,13 @@ def _money_sum(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(Decimal("0.00"))).cast("decimal(28,2)")
 
 
-def delivery_efficiency(projetos: DataFrame, municipios: DataFrame) -> DataFrame:
+def delivery_efficiency(projetos: DataFrame, municipios: DataFrame, ordered: bool = True) -> DataFrame:
     """Indicator A, per state: completed and under-way counts, mean days, completion rate.
 
     Statuses compare exactly. The mean is over completed projects with both
     dates; the rate is completed / (completed + under way) x 100, null when
-    both are 0. Projects without a state are left out. Rows in state order.
+    both are 0. Projects without a state are left out. Rows in state order
+    unless ``ordered`` is false (when the rows feed another table).
     """
     days = F.datediff(to_date_column(projetos, "dt_conclusao_real"), to_date_column(projetos, "dt_inicio"))
     rows = projetos.select("id_municipio", "situacao", days.alias("dias"))
@@ -88,9 +89,8 @@ def delivery_efficiency(projetos: DataFrame, municipios: DataFrame) -> DataFrame
         F.avg(F.when(done, F.col("dias"))).alias("media_dias_execucao"),
     )
     finished_or_running = F.col("total_projetos_concluidos") + F.col("total_projetos_execucao")
-    return totals.withColumn(
-        "taxa_conclusao", ratio_or_null("total_projetos_concluidos", finished_or_running, 100.0)
-    ).orderBy("uf")
+    result = totals.withColumn("taxa_conclusao", ratio_or_null("total_projetos_concluidos", finished_or_running, 100.0))
+    return result.orderBy("uf") if ordered else result
 
 
 def top_municipalities(projetos: DataFrame, municipios: DataFrame, k: int = TOP_K_DEFAULT) -> DataFrame:
@@ -126,7 +126,7 @@ def investment_concentration(projetos: DataFrame, municipios: DataFrame, k: int
     )
 
 
-def modality_share(projetos: DataFrame) -> DataFrame:
+def modality_share(projetos: DataFrame, ordered: bool = True) -> DataFrame:
     """Indicator B, per modality: contracted value and percent of the grand total.
 
     Null-modality rows count in the denominator only; percent is 0 when the
@@ -139,10 +139,11 @@ def modality_share(projetos: DataFrame) -> DataFrame:
         .groupBy("modalidade")
         .agg(_money_sum("valor_total").alias("valor_total"))
     )
-    return shares.withColumn("percentual", ratio_or_zero(F.col("valor_total"), total, 100.0)).orderBy("modalidade")
+    result = shares.withColumn("percentual", ratio_or_zero(F.col("valor_total"), total, 100.0))
+    return result.orderBy("modalidade") if ordered else result
 
 
-def deficit_coverage(projetos: DataFrame, municipios: DataFrame) -> DataFrame:
+def deficit_coverage(projetos: DataFrame, municipios: DataFrame, ordered: bool = True) -> DataFrame:
     """Indicator C, per state of the municipalities: delivered units against deficit.
 
     The deficit is summed over municipalities before any join, so each counts
@@ -162,12 +163,13 @@ def deficit_coverage(projetos: DataFrame, municipios: DataFrame) -> DataFrame:
     )
     joined = deficits.join(delivered, on="uf", how="left")
     units = F.coalesce(F.col("unidades_entregues"), F.lit(0)).cast("bigint")
-    return joined.select(
+    result = joined.select(
         "uf",
         units.alias("unidades_entregues"),
         "deficit_habitacional",
         ratio_or_null(units, F.col("deficit_habitacional"), 100.0).alias("percentual_cobertura"),
-    ).orderBy("uf")
+    )
+    return result.orderBy("uf") if ordered else result
 
 
 def is_late(due: Column, as_of: Column) -> Column:
@@ -285,9 +287,9 @@ def consolidated_report(
 def build_report(projetos: DataFrame, municipios: DataFrame, as_of: dt.date, k: int = TOP_K_DEFAULT) -> DataFrame:
     """The consolidated report computed from cleaned projects and municipalities."""
     return consolidated_report(
-        delivery_efficiency(projetos, municipios),
+        delivery_efficiency(projetos, municipios, ordered=False),
         top_municipalities(projetos, municipios, k),
-        modality_share(projetos),
-        deficit_coverage(projetos, municipios),
+        modality_share(projetos, ordered=False),
+        deficit_coverage(projetos, municipios, ordered=False),
         project_risk(projetos, municipios, as_of),
     )

@@ -136,9 +136,9 @@ def state_scorecard(projetos: DataFrame, municipios: DataFrame) -> DataFrame:
     from moradia.operators.cleaning import clean_projects
 
     cleaned = clean_projects(projetos)
-    coverage = indicators.deficit_coverage(cleaned, municipios)
+    coverage = indicators.deficit_coverage(cleaned, municipios, ordered=False)
     overview = reports.state_overview(projetos, municipios).select("uf", "total_projetos", "total_porcentagem")
-    efficiency = indicators.delivery_efficiency(cleaned, municipios).select(
+    efficiency = indicators.delivery_efficiency(cleaned, municipios, ordered=False).select(
         "uf", "taxa_conclusao", "media_dias_execucao"
     )
     return (
