@@ -76,3 +76,26 @@ def test_hot_project_partition_is_split_when_projects_are_not_broadcast(spark, s
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_delivery_efficiency_is_one_aggregation_without_self_join(spark, sf0001):
+    df = entrypoints.delivery_efficiency(spark, sf0001)
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Aggregate [") == 1
+    assert optimized.count("Join ") == 1
+
+
+def test_stage_view_follows_the_payment_table(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from moradia.plans import reports
+    from moradia.rules import STAGE_VIEW_NAME
+    from moradia.sources.tables import read_raw
+
+    payments = read_raw(spark, sf0001, "pagamentos")
+    before = reports.publish_stage_view(spark, payments, source_view="stage_view_source")
+    total = sum(r.total_pagamentos_pago for r in before.collect())
+    payments.where(F.col("etapa") == "Estrutura").createOrReplaceTempView("stage_view_source")
+    after = spark.table(STAGE_VIEW_NAME).collect()
+    assert {r.etapa for r in after} == {"Estrutura"}
+    assert sum(r.total_pagamentos_pago for r in after) < total
