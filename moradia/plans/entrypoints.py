@@ -279,3 +279,16 @@ def beneficiaries_per_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Beneficiaries housed per delivered dwelling, per project row."""
     raw = _Tables(spark, folder)
     return summaries.beneficiaries_per_unit(raw.beneficiarios, raw.projetos)
+
+
+def payment_delay_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from project start to paid payments, per stage."""
+    raw = _Tables(spark, folder)
+    return summaries.payment_delay_by_stage(raw.pagamentos, raw.projetos)
+
+
+def municipality_risk_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Active contracted value by risk class against the deficit, per municipality."""
+    projetos, municipios = _clean_projects_and_municipalities(spark, folder)
+    risk = indicators.project_risk(projetos, municipios, AS_OF_DEFAULT, extra_columns=("id_municipio",))
+    return summaries.municipality_risk_exposure(risk, municipios)

@@ -233,6 +233,7 @@ def project_risk(
     municipios: DataFrame,
     as_of: dt.date,
     rules: RiskRules = RiskRules(),
+    extra_columns: tuple = (),
 ) -> DataFrame:
     """Indicator D: risk class of every project exactly ``Em execução`` or ``Contratado``.
 
@@ -254,7 +255,7 @@ def project_risk(
     cols = risk_columns(
         F.col("dt_conclusao_prevista"), F.col("valor_total"), F.col("valor_repassado"), F.lit(as_of), rules
     )
-    return enriched.withColumns(cols).select(*RISK_COLUMNS)
+    return enriched.withColumns(cols).select(*RISK_COLUMNS, *extra_columns)
 
 
 def consolidated_report(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moradia.functions.bands import declared_band, income_band
 from moradia.functions.dates import to_date_column
 from moradia.functions.ratios import ratio_or_null
-from moradia.operators.joins import project_start_dates
+from moradia.operators.joins import project_start_dates, with_municipality
 from moradia.plans import indicators, reports
 from moradia.rules import DATE_INVALID, PAYMENT_PAID, RiskRules
 
@@ -258,3 +258,70 @@ def beneficiaries_per_unit(beneficiarios: DataFrame, projetos: DataFrame) -> Dat
         count.alias("beneficiarios"),
         ratio_or_null(count, F.col("unidades_entregues")).alias("beneficiarios_por_unidade"),
     )
+
+
+def payment_delay_by_stage(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame:
+    """Per stage: days from the project's start to each paid payment.
+
+    Counts ``Pago`` payments paired with every project row of their id where
+    both dates are valid (as in the cleaned payments). Payments are first
+    reduced to one row per (project, stage, payment date) with their count,
+    so the join with the start dates is at most project-by-calendar sized.
+    ``pagamentos_antes_inicio`` counts pairs paid before the start.
+    """
+    paid_on = to_date_column(pagamentos, "dt_pagamento")
+    reduced = (
+        pagamentos.where((F.col("status_pagamento") == PAYMENT_PAID) & F.col("id_projeto").isNotNull())
+        .select("id_projeto", "etapa", paid_on.alias("dt_pagamento"))
+        .where(F.col("dt_pagamento").isNotNull())
+        .groupBy("id_projeto", "etapa", "dt_pagamento")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    starts = project_start_dates(projetos).where(F.col("dt_inicio").isNotNull())
+    days = F.datediff(F.col("dt_pagamento"), F.col("dt_inicio"))
+    pairs = reduced.join(starts, on="id_projeto", how="inner").select("etapa", "n", days.alias("dias"))
+    totals = pairs.groupBy("etapa").agg(
+        F.sum("n").alias("pagamentos"),
+        F.sum(F.col("n") * F.col("dias")).alias("dias_total"),
+        F.max("dias").cast("bigint").alias("max_dias"),
+        F.sum(F.when(F.col("dias") < 0, F.col("n")).otherwise(F.lit(0))).alias("antes"),
+    )
+    return totals.select(
+        "etapa",
+        F.col("pagamentos").cast("bigint").alias("pagamentos"),
+        ratio_or_null("dias_total", "pagamentos").alias("media_dias"),
+        "max_dias",
+        F.col("antes").cast("bigint").alias("pagamentos_antes_inicio"),
+    )
+
+
+def municipality_risk_exposure(risk: DataFrame, municipios: DataFrame) -> DataFrame:
+    """Per municipality with active projects: contracted value by risk class and deficit.
+
+    ``risk`` are project-risk rows; orphans (no municipality) are left out.
+    Values are summed per municipality id first, then the municipality's name,
+    state and housing deficit are attached from the fixed-size table.
+    """
+    high, medium, low = RiskRules().labels
+    value = F.col("valor_total")
+    per_id = (
+        risk.where(F.col("id_municipio").isNotNull())
+        .groupBy("id_municipio")
+        .agg(
+            F.count(F.lit(1)).alias("projetos_ativos"),
+            F.sum(F.when(F.col("risco") == high, value)).alias("valor_alto"),
+            F.sum(F.when(F.col("risco") == medium, value)).alias("valor_medio"),
+            F.sum(F.when(F.col("risco") == low, value)).alias("valor_baixo"),
+        )
+    )
+    zero = F.lit(0).cast("decimal(28,2)")
+    return with_municipality(
+        per_id, municipios, how="inner", columns=("nome_municipio", "uf", "deficit_habitacional")
+    ).select(
+        "id_municipio",
+        "nome_municipio",
+        "uf",
+        "deficit_habitacional",
+        "projetos_ativos",
+        *(F.coalesce(F.col(c), zero).cast("decimal(28,2)").alias(c) for c in ("valor_alto", "valor_medio", "valor_baixo")),
+    )
