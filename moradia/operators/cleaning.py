@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moradia.functions.bands import declared_band, income_band
 from moradia.functions.dates import to_date_column
 from moradia.functions.masks import cpf_is_invalid
-from moradia.operators.joins import project_start_dates
+from moradia.operators.joins import hot_keys, project_start_dates, salted_left_join
 from moradia.rules import (
     DATE_INVALID,
     DATE_MISSING,
@@ -132,17 +132,30 @@ def flag_early_payments(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame
     ``Data Inválida`` when both dates are present and the payment is earlier
     than the start, else ``Data Válida``; ``Data não informada`` on every row
     when the table has no payment-date column.
+
+    One project can hold a large share of all payments and null ids all
+    share one hash, so the join spreads hot and null project ids over several
+    tasks (``salted_left_join``); hot ids are found with one pass over the
+    payment-id column.
     """
-    return attach_start_dates(pagamentos, project_start_dates(projetos))
+    hot = hot_keys(pagamentos, "id_projeto")
+    return attach_start_dates(pagamentos, project_start_dates(projetos), hot)
+
 
+def attach_start_dates(pagamentos: DataFrame, starts: DataFrame, hot: list | None = None) -> DataFrame:
+    """The early-payment rule given the ``(id_projeto, dt_inicio)`` rows of the projects.
 
-def attach_start_dates(pagamentos: DataFrame, starts: DataFrame) -> DataFrame:
-    """The early-payment rule given the ``(id_projeto, dt_inicio)`` rows of the projects."""
+    With ``hot`` (a list of hot project ids) the join is salted for them and
+    for null ids; without it, it is a plain left join.
+    """
     if "dt_pagamento" in pagamentos.columns:
         payments = pagamentos.withColumn("dt_pagamento", to_date_column(pagamentos, "dt_pagamento"))
     else:
         payments = pagamentos
-    joined = payments.join(starts, on="id_projeto", how="left")
+    if hot is None:
+        joined = payments.join(starts, on="id_projeto", how="left")
+    else:
+        joined = salted_left_join(payments, starts, "id_projeto", hot)
     ordered = [c for c in pagamentos.columns] + ["dt_inicio"]
     joined = joined.select(*ordered)
     if "dt_pagamento" not in pagamentos.columns:

@@ -20,10 +20,18 @@ BROADCAST_ROW_LIMIT = 200_000
 MUNICIPALITY_ATTRIBUTES = ("nome_municipio", "uf", "populacao", "idhm", "deficit_habitacional")
 
 
-# Outcomes of earlier size checks, by (semantic plan, input files, bound): the
-# same plan over the same files has the same rows, and a rewritten table has
-# new file names, so a stale answer cannot be reused.
-_BOUND_CHECKS: dict[tuple, bool] = {}
+# Outcomes of earlier data checks (row bounds, hot keys), by semantic plan,
+# input files and question: the same plan over the same files has the same
+# rows, and a rewritten table has new file names, so a stale answer cannot be
+# reused.
+_CHECKS: dict[tuple, object] = {}
+
+
+def _checked(df: DataFrame, question: tuple, compute):
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), question)
+    if key not in _CHECKS:
+        _CHECKS[key] = compute()
+    return _CHECKS[key]
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -32,11 +40,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
     table; above the bound the join falls back to a shuffle join.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    bounded = _BOUND_CHECKS.get(key)
-    if bounded is None:
-        bounded = df.limit(max_rows + 1).count() <= max_rows
-        _BOUND_CHECKS[key] = bounded
+    bounded = _checked(df, ("rows at most", max_rows), lambda: df.limit(max_rows + 1).count() <= max_rows)
     return F.broadcast(df) if bounded else df
 
 
@@ -66,3 +70,52 @@ def project_start_dates(projetos: DataFrame) -> DataFrame:
     return projetos.select(
         "id_projeto", to_date_column(projetos, "dt_inicio").alias("dt_inicio")
     ).where(F.col("id_projeto").isNotNull())
+
+
+# A key is hot when it holds at least this share of the left side's rows.
+HOT_KEY_SHARE = 0.01
+# Number of tasks a hot key's rows are spread over.
+HOT_KEY_SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Values of ``key`` that may hold at least ``share`` of the rows of ``df``.
+
+    One pass over the key column with Spark's frequent-items sketch; at most
+    about ``1 / share`` values come back (false positives are possible and
+    harmless), so the list is bounded whatever the table size.
+    """
+    def compute():
+        row = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()
+        return sorted(v for v in (row[0] if row else []) if v is not None)
+
+    return list(_checked(df, ("hot keys", key, share), compute))
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot: list,
+    salts: int = HOT_KEY_SALTS,
+) -> DataFrame:
+    """``left.join(right, key, "left")`` with hot and null keys spread over tasks.
+
+    Left rows whose key is hot or null get a salt from a hash of the whole
+    row (deterministic, so a retried task salts alike); the right rows of hot
+    keys are repeated once per salt and all other right rows get salt 0. Each
+    left row still meets every right row of its key exactly once, and null
+    keys still match nothing, but no single task receives all rows of one key.
+    Right rows with a null key are dropped (they can never match).
+    """
+    salt_col = "_salt"
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    salted_left = left.withColumn(
+        salt_col, F.when(is_hot | F.col(key).isNull(), spread).otherwise(F.lit(0))
+    )
+    repeats = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.where(F.col(key).isNotNull()).withColumn(salt_col, F.explode(repeats))
+    joined = salted_left.join(salted_right, on=[key, salt_col], how="left")
+    right_only = [c for c in right.columns if c != key and c not in left.columns]
+    return joined.select(*left.columns, *right_only)

@@ -43,7 +43,7 @@ def test_grand_totals_are_scalar_subqueries(spark, sf0001):
     assert "Subquery" in text and "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_hot_project_partition_is_split_when_projects_are_not_broadcast(spark, sf001, scratch):
+def test_hot_projects_are_spread_when_projects_are_not_broadcast(spark, sf001, scratch):
     from moradia.operators import cleaning
     from moradia.sources.tables import read_raw, write_table
 
@@ -69,7 +69,12 @@ def test_hot_project_partition_is_split_when_projects_are_not_broadcast(spark, s
         assert df.count() == cleaning.clean_payments(read_raw(spark, sf001, "pagamentos"),
                                                      read_raw(spark, sf001, "projetos")).count()
         df.collect()
-        assert "SortMergeJoin(skew=true)" in plan(df)
+        final = plan(df)
+        # Either the hot project's rows were spread by salt, or adaptive execution split them.
+        assert "SortMergeJoin [id_projeto" in final and ("_salt" in final or "skew=true" in final)
+        plain = payments.join(read_raw(spark, sf001, "projetos").select("id_projeto"), "id_projeto", "left")
+        plain.collect()
+        assert "SortMergeJoin(skew=true)" in plan(plain)
     finally:
         for k, v in before.items():
             if v is None:

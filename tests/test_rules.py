@@ -234,3 +234,16 @@ def test_consolidated_report_layout(spark, sf0001):
              entrypoints.deficit_coverage, entrypoints.project_risk]
     assert report.count() == sum(part(spark, sf0001).count() for part in parts)
     assert report.where(F.col("secao").isNull()).count() == 0
+
+
+def test_salted_join_equals_plain_join_with_hot_and_null_keys(spark):
+    from moradia.operators.joins import hot_keys, salted_left_join
+
+    # Made-up rows: key 1 holds most rows, many keys are null, right side repeats key 1.
+    left = spark.createDataFrame([(i, 1 if i % 3 else (None if i % 2 else i)) for i in range(600)], "n long, k long")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (4, "c"), (None, "z")], "k long, v string")
+    hot = hot_keys(left, "k", share=0.2)
+    assert hot == [1]
+    salted = sorted(map(tuple, salted_left_join(left, right, "k", hot, salts=8).collect()), key=repr)
+    plain = sorted(map(tuple, left.join(right, "k", "left").select("n", "k", "v").collect()), key=repr)
+    assert salted == plain
