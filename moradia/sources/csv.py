@@ -52,7 +52,7 @@ def read_csv_table(
     schema: T.StructType,
     encoding: str = "UTF-8",
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV text with a header into ``schema``, matching columns by name.
 
@@ -63,8 +63,10 @@ def read_csv_table(
     accents. Columns the schema does not declare pass through as text after
     the declared ones; a declared column missing from the file is null.
 
-    ``multiline`` allows line breaks inside quoted fields, at the price of
-    reading each file in one task.
+    ``multiline`` (the default) allows line breaks inside quoted fields, as
+    CSV does, and reads each file in one task; exports known to hold one
+    record per line can pass ``multiline=False`` so that large files are
+    split across tasks.
     """
     charset = _CHARSET_ALIASES.get(encoding.lower(), encoding)
     raw = (

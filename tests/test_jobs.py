@@ -110,3 +110,13 @@ def test_csv_ingest_round_trip_of_the_project_table(spark, sf0001, scratch):
                                  else F.col(c) for c, t in projetos.dtypes])
     assert rows(back) == rows(expected)
     assert cleaning.clean_projects(back).count() == projetos.count()
+
+
+def test_csv_ingest_keeps_line_breaks_inside_quoted_fields(spark, scratch):
+    # Made-up export for the test: a project name spanning two lines and a doubled quote.
+    folder = f"{scratch}/multi"
+    os.makedirs(folder)
+    with open(f"{folder}/part.csv", "w", encoding="utf-8") as f:
+        f.write('id_projeto,nome_projeto\n1,"Residencial\nNorte"\n2,"Vila ""Nova"""\n3, Sul \n')
+    got = sorted((r.id_projeto, r.nome_projeto) for r in read_csv_table(spark, folder, PROJETOS).collect())
+    assert got == [(1, "Residencial\nNorte"), (2, 'Vila "Nova"'), (3, " Sul ")]
