@@ -3,8 +3,10 @@
 Municipalities are a small dimension (a few thousand rows that do not grow
 with the portfolio); they are broadcast once their row count is checked.
 Projects grow with the portfolio, so joins against them are left to Spark's
-join selection: a broadcast while they are small, a shuffle join beyond, with
-adaptive execution splitting the partition of a hot project.
+join selection: a broadcast while they are small, a shuffle join beyond. For
+the row-level payment join, hot project ids and null ids are salted over
+several tasks (``salted_left_join``); adaptive execution splits whatever
+skew remains.
 """
 
 from __future__ import annotations

@@ -51,6 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as a Parquet dataset, replacing earlier output; returns its path.
 

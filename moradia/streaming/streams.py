@@ -20,7 +20,7 @@ from moradia.functions.ratios import ratio_or_null
 from moradia.rules import PAYMENT_PAID
 from moradia.schemas import BENEFICIARIOS, PAGAMENTOS
 from moradia.session import new_run_dir
-from moradia.sources.tables import read_raw
+from moradia.sources.tables import read_raw, remove_own_folder
 
 
 def table_stream_path(folder: str, name: str) -> str:
@@ -92,13 +92,16 @@ def stream_payments_by_stage(
     output: str,
     checkpoint: str,
     available_now: bool = True,
+    keep: int = 2,
 ) -> StreamingQuery:
     """Keep paid-payments-by-stage totals current in ``output``.
 
     The running count and sums live in the state store (one row per stage);
     after each micro-batch the complete totals are written to
     ``output/batch_id=<n>``. Replaying a batch after a restart rewrites the
-    same folder with the same totals, so no row is counted twice.
+    same folder with the same totals, so no row is counted twice. Of the
+    folders this query has written since it started, only the latest ``keep``
+    stay; older ones are superseded and removed.
     """
     totals = (
         payments.where(F.col("status_pagamento") == PAYMENT_PAID)
@@ -110,8 +113,15 @@ def stream_payments_by_stage(
         )
     )
 
+    written: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        folder = f"{output.rstrip('/')}/batch_id={batch_id}"
+        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        if folder not in written:
+            written.append(folder)
+        while len(written) > keep:
+            remove_own_folder(spark, written.pop(0))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

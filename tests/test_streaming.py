@@ -47,6 +47,9 @@ def test_stage_totals_stream_equals_batch(spark, sf0001, scratch):
         streams.stream_payments_by_stage(spark, payments, out, ckpt).awaitTermination()
         land(rest, landing, 2)
         rest = rest.limit(0)
+    import os
+
+    assert len([d for d in os.listdir(out) if d.startswith("batch_id=")]) <= 2 + 2
     got = rows(streams.latest_stage_totals(spark, out))
     expected = rows(reports.payments_by_stage(pagamentos))
     assert [r[:3] for r in got] == [r[:3] for r in expected]
