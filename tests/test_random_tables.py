@@ -15,6 +15,7 @@ from moradia.plans import entrypoints, reference_sql, reference_sql_names
 from moradia.schemas import BENEFICIARIOS, MUNICIPIOS, PAGAMENTOS, PROJETOS
 from moradia.sources.tables import write_table
 from tests.compare import diff_rows, duckdb_rows
+from tests.test_reference_sql import JOBS
 
 DECOMPOSED_E = "e\u0301"
 
@@ -112,3 +113,13 @@ def test_job_matches_reference_sql_on_random_tables(spark, random_folder, name):
     cols, expected = duckdb_rows(random_folder, reference_sql(name))
     assert df.columns == cols
     assert diff_rows(rows, expected) == []
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_writing_job_matches_reference_sql_on_random_tables(spark, random_folder, name):
+    job, sql_name = JOBS[name]
+    df = job(spark, random_folder)
+    rows = [tuple(r) for r in df.collect()]
+    cols, expected = duckdb_rows(random_folder, reference_sql(sql_name))
+    assert df.columns == cols
+    assert diff_rows(rows, expected) == []
