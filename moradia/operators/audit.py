@@ -29,23 +29,26 @@ RULE_COUNTS = (
 TABLE_ORDER = ("municipios", "projetos", "beneficiarios", "pagamentos")
 
 
-def _null_count(df: DataFrame, column: str) -> Column:
-    if column in df.columns:
-        return F.count_if(F.col(column).isNull())
-    return F.lit(0).cast("bigint")
+def count_entries(df: DataFrame, table: str, with_rules: bool = True) -> list[tuple[str, str, Column | None]]:
+    """The counts the quality report takes from ``table``: (regra, coluna, aggregate).
 
-
-def _table_counts(df: DataFrame, table: str, with_rules: bool) -> DataFrame:
-    """One pass over ``df``: the requested counts as rows (tabela, regra, coluna, quantidade)."""
-    entries: list[tuple[str, str, Column]] = []
+    The aggregate is None for a column absent from ``df``, which counts 0.
+    """
+    entries: list[tuple[str, str, Column | None]] = []
     if with_rules:
         for rule_table, column, condition in RULE_COUNTS:
             if rule_table == table:
-                count = F.count_if(condition()) if column in df.columns else F.lit(0).cast("bigint")
-                entries.append((RULE, column, count))
+                entries.append((RULE, column, F.count_if(condition()) if column in df.columns else None))
     for column in AUDITED_KEYS[table]:
-        entries.append((NULLS, column, _null_count(df, column)))
-    counts = df.agg(*(count.alias(f"c{i}") for i, (_, _, count) in enumerate(entries)))
+        entries.append((NULLS, column, F.count_if(F.col(column).isNull()) if column in df.columns else None))
+    return entries
+
+
+def _table_counts(df: DataFrame, table: str, with_rules: bool) -> DataFrame:
+    """One pass over ``df``: the requested counts as rows (tabela, regra, coluna, quantidade)."""
+    entries = count_entries(df, table, with_rules)
+    zero = F.lit(0).cast("bigint")
+    counts = df.agg(*((zero if count is None else count).alias(f"c{i}") for i, (_, _, count) in enumerate(entries)))
     args: list[Column] = []
     for i, (rule, column, _) in enumerate(entries):
         args += [F.lit(table), F.lit(rule), F.lit(column), F.col(f"c{i}").cast("bigint")]

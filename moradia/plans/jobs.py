@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moradia.operators import cleaning
-from moradia.operators.audit import quality_report
+from moradia.operators.audit import TABLE_ORDER as AUDIT_TABLE_ORDER
+from moradia.operators.audit import count_entries
 from moradia.plans import indicators, reports
 from moradia.rules import AS_OF_DEFAULT, STAGE_VIEW_NAME, TOP_K_DEFAULT
 from moradia.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
@@ -48,6 +49,14 @@ INDICATOR_TABLES = (
     "deficit_coverage",
     "project_risk",
 )
+QUALITY_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("tabela", T.StringType()),
+        T.StructField("regra", T.StringType()),
+        T.StructField("coluna", T.StringType()),
+        T.StructField("quantidade", T.LongType()),
+    ]
+)
 _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -135,8 +144,9 @@ def clean_portfolio(spark: SparkSession, raw_folder: str, out_folder: str, run_i
     """Validate and correct the four raw tables and write the cleaned layer.
 
     Municipalities are written unchanged, the other tables as their cleaning
-    rules produce them; no row is dropped. The quality report is computed
-    from the written tables and written with them. Returns the quality report.
+    rules produce them; no row is dropped. The quality report's counts are
+    observed during those writes and written with them. Returns the quality
+    report.
     """
     run_id = run_id or uuid.uuid4().hex
     raw = read_raw_portfolio(spark, raw_folder)
@@ -148,9 +158,25 @@ def clean_portfolio(spark: SparkSession, raw_folder: str, out_folder: str, run_i
         "pagamentos": cleaning.clean_payments(raw.pagamentos, raw.projetos),
         "beneficiarios": cleaning.clean_beneficiaries(raw.beneficiarios),
     }
-    run_concurrently({name: (lambda df=df, name=name: write_table(df, layer, name)) for name, df in cleaned.items()})
-    written = {name: read_table(spark, layer, name) for name in cleaned}
-    report = quality_report(written["municipios"], written["projetos"], written["pagamentos"], written["beneficiarios"])
+    # The quality counts are observed while each table is written: one pass
+    # over the data, counted from the write's successful tasks only.
+    entries = {name: count_entries(df, name) for name, df in cleaned.items()}
+    observations = {name: Observation(f"quality_{name}_{uuid.uuid4().hex}") for name in cleaned}
+
+    def write(name: str) -> None:
+        measured = [(f"c{i}", count) for i, (_, _, count) in enumerate(entries[name]) if count is not None]
+        df = cleaned[name]
+        if measured:
+            df = df.observe(observations[name], *(count.alias(alias) for alias, count in measured))
+        write_table(df, layer, name)
+
+    run_concurrently({name: (lambda name=name: write(name)) for name in cleaned})
+    rows = []
+    for name in AUDIT_TABLE_ORDER:
+        metrics = observations[name].get if any(c is not None for _, _, c in entries[name]) else {}
+        for i, (rule, column, count) in enumerate(entries[name]):
+            rows.append((name, rule, column, 0 if count is None else int(metrics[f"c{i}"])))
+    report = spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA)
     write_table(report.coalesce(1), layer, "quality_report")
     _write_manifest(spark, layer, run_id, "complete", None)
     return read_table(spark, layer, "quality_report")
