@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from moradia.operators import cleaning
@@ -20,7 +21,7 @@ from moradia.functions.ratios import ratio_or_null
 from moradia.rules import PAYMENT_PAID
 from moradia.schemas import BENEFICIARIOS, PAGAMENTOS
 from moradia.session import new_run_dir
-from moradia.sources.tables import read_raw, remove_own_folder
+from moradia.sources.tables import path_exists, read_raw, remove_own_folder
 
 
 def table_stream_path(folder: str, name: str) -> str:
@@ -128,8 +129,27 @@ def stream_payments_by_stage(
     return writer.start()
 
 
+STAGE_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("etapa", T.StringType()),
+        T.StructField("total_pagamentos_pago", T.LongType()),
+        T.StructField("soma_valores_pg", T.DecimalType(28, 2)),
+        T.StructField("ticket_med", T.DoubleType()),
+    ]
+)
+
+
+def read_sink(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """Rows a file sink has committed to ``output``; none yet if nothing has arrived."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)
+
+
 def latest_stage_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The most recently published paid-payments-by-stage totals."""
+    """The most recently published paid-payments-by-stage totals (none before the first batch)."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], STAGE_TOTALS_SCHEMA)
     published = spark.read.parquet(output)
     latest = published.agg(F.max("batch_id")).scalar()
     return published.where(F.col("batch_id") == latest).select(
@@ -147,14 +167,14 @@ def stream_clean_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the payments of ``folder`` through cleaning; returns the appended rows."""
     run = new_run_dir(spark, "stream_clean_payments")
     payments = read_arrivals(spark, table_stream_path(folder, "pagamentos"), PAGAMENTOS)
-    query = stream_clean_payments(
-        spark, payments, read_raw(spark, folder, "projetos"), f"{run}/output", f"{run}/checkpoint"
-    )
+    projetos = read_raw(spark, folder, "projetos")
+    schema = cleaning.attach_start_dates(payments, project_start_dates(projetos)).schema
+    query = stream_clean_payments(spark, payments, projetos, f"{run}/output", f"{run}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.start_dates.unpersist()
-    return spark.read.parquet(f"{run}/output")
+    return read_sink(spark, f"{run}/output", schema)
 
 
 def stream_beneficiary_checks_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +183,7 @@ def stream_beneficiary_checks_job(spark: SparkSession, folder: str) -> DataFrame
     beneficiaries = read_arrivals(spark, table_stream_path(folder, "beneficiarios"), BENEFICIARIOS)
     query = stream_beneficiary_checks(spark, beneficiaries, f"{run}/output", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/output")
+    return read_sink(spark, f"{run}/output", cleaning.clean_beneficiaries(beneficiaries).schema)
 
 
 def stream_payments_by_stage_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,21 @@ def test_beneficiary_stream_equals_batch(spark, sf0001, scratch):
     arrivals = streams.read_arrivals(spark, landing, BENEFICIARIOS)
     streams.stream_beneficiary_checks(spark, arrivals, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     assert rows(spark.read.parquet(f"{scratch}/out")) == rows(cleaning.clean_beneficiaries(beneficiarios))
+
+
+def test_streams_over_an_empty_landing_folder_give_no_rows(spark, sf0001, scratch):
+    import os
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    payments = streams.read_arrivals(spark, landing, PAGAMENTOS)
+    projetos = read_table(spark, sf0001, "projetos")
+    query = streams.stream_clean_payments(spark, payments, projetos, f"{scratch}/a", f"{scratch}/ca")
+    query.awaitTermination()
+    query.start_dates.unpersist()
+    assert streams.read_sink(spark, f"{scratch}/a", PAGAMENTOS).count() == 0
+    payments = streams.read_arrivals(spark, landing, PAGAMENTOS)
+    streams.stream_payments_by_stage(spark, payments, f"{scratch}/b", f"{scratch}/cb").awaitTermination()
+    totals = streams.latest_stage_totals(spark, f"{scratch}/b")
+    assert totals.count() == 0
+    assert totals.columns == reports.payments_by_stage(read_table(spark, sf0001, "pagamentos")).columns
