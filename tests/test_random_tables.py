@@ -123,3 +123,20 @@ def test_writing_job_matches_reference_sql_on_random_tables(spark, random_folder
     cols, expected = duckdb_rows(random_folder, reference_sql(sql_name))
     assert df.columns == cols
     assert diff_rows(rows, expected) == []
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty-portfolio"))
+    for name, (_, schema) in build_tables(random.Random(1)).items():
+        write_table(spark.createDataFrame([], schema), folder, name)
+    return folder
+
+
+@pytest.mark.parametrize("name", [n for n in reference_sql_names() if hasattr(entrypoints, n)])
+def test_job_matches_reference_sql_on_empty_tables(spark, empty_folder, name):
+    df = getattr(entrypoints, name)(spark, empty_folder)
+    rows = [tuple(r) for r in df.collect()]
+    cols, expected = duckdb_rows(empty_folder, reference_sql(name))
+    assert df.columns == cols
+    assert diff_rows(rows, expected) == []
