@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from moradia.functions.bands import declared_band, income_band
 from moradia.functions.dates import to_date_column
 from moradia.functions.masks import cpf_is_invalid
-from moradia.operators.joins import hot_keys, project_start_dates, salted_left_join
+from moradia.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    hot_keys,
+    is_bounded,
+    project_start_dates,
+    salted_left_join,
+)
 from moradia.rules import (
     DATE_INVALID,
     DATE_MISSING,
@@ -123,7 +129,9 @@ def reconcile_income_band(beneficiarios: DataFrame, rules: CleaningRules = DEFAU
     ).withColumn("faixa_renda", derived)
 
 
-def flag_early_payments(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame:
+def flag_early_payments(
+    pagamentos: DataFrame, projetos: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Attach each payment's project start date and label early payments.
 
     Each payment row is matched to every project row with its id (null ids
@@ -133,13 +141,17 @@ def flag_early_payments(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame
     than the start, else ``Data Válida``; ``Data não informada`` on every row
     when the table has no payment-date column.
 
-    One project can hold a large share of all payments and null ids all
-    share one hash, so the join spreads hot and null project ids over several
-    tasks (``salted_left_join``); hot ids are found with one pass over the
-    payment-id column.
+    While the project start dates have at most ``broadcast_rows`` rows they
+    are broadcast, and the join runs inside each payment task with no
+    shuffle. Beyond that the join shuffles, and since one project can hold a
+    large share of all payments and null ids all share one hash, hot and null
+    project ids are spread over several tasks (``salted_left_join``); hot
+    ids are found with one pass over the payment-id column.
     """
-    hot = hot_keys(pagamentos, "id_projeto")
-    return attach_start_dates(pagamentos, project_start_dates(projetos), hot)
+    starts = project_start_dates(projetos)
+    if is_bounded(starts, broadcast_rows):
+        return attach_start_dates(pagamentos, F.broadcast(starts))
+    return attach_start_dates(pagamentos, starts, hot_keys(pagamentos, "id_projeto"))
 
 
 def attach_start_dates(pagamentos: DataFrame, starts: DataFrame, hot: list | None = None) -> DataFrame:
@@ -172,9 +184,11 @@ def clean_projects(projetos: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return cap_transfers(flag_status_conflict(dated, rules))
 
 
-def clean_payments(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame:
+def clean_payments(
+    pagamentos: DataFrame, projetos: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Cleaned payments: parsed date, project start date and early-payment label."""
-    return flag_early_payments(pagamentos, projetos)
+    return flag_early_payments(pagamentos, projetos, broadcast_rows)
 
 
 def clean_beneficiaries(beneficiarios: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

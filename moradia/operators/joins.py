@@ -36,14 +36,18 @@ def _checked(df: DataFrame, question: tuple, compute):
     return _CHECKS[key]
 
 
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return _checked(df, ("rows at most", max_rows), lambda: df.limit(max_rows + 1).count() <= max_rows)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
     table; above the bound the join falls back to a shuffle join.
     """
-    bounded = _checked(df, ("rows at most", max_rows), lambda: df.limit(max_rows + 1).count() <= max_rows)
-    return F.broadcast(df) if bounded else df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
 def municipality_lookup(municipios: DataFrame, columns=MUNICIPALITY_ATTRIBUTES) -> DataFrame:

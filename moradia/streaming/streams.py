@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from moradia.operators import cleaning
-from moradia.operators.joins import project_start_dates
+from moradia.operators.joins import BROADCAST_ROW_LIMIT, is_bounded, project_start_dates
 from moradia.functions.ratios import ratio_or_null
 from moradia.rules import PAYMENT_PAID
 from moradia.schemas import BENEFICIARIOS, PAGAMENTOS
@@ -59,20 +59,27 @@ def stream_clean_payments(
     output: str,
     checkpoint: str,
     available_now: bool = True,
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> StreamingQuery:
     """Clean streamed payments and append them to ``output``.
 
     Each micro-batch is joined to the project start dates (a stream-static
     left join, so unmatched payments are kept and repeated project rows
     repeat the payment) and labelled like the batch cleaning job. The start
-    dates are prepared once: hash-partitioned by project id and kept on the
-    executors, so a micro-batch shuffles only its own payments instead of the
-    whole project table. Call ``unpersist()`` on ``query.start_dates`` once
-    the query has stopped.
+    dates are prepared once and kept on the executors: broadcast while they
+    have at most ``broadcast_rows`` rows (no shuffle at all), otherwise
+    hash-partitioned by project id, so a micro-batch shuffles only its own
+    payments instead of the whole project table. Call ``unpersist()`` on
+    ``query.start_dates`` once the query has stopped.
     """
-    starts = project_start_dates(projetos).repartition("id_projeto").persist()
-    query = _to_files(cleaning.attach_start_dates(payments, starts), output, checkpoint, available_now)
-    query.start_dates = starts
+    starts = project_start_dates(projetos)
+    if is_bounded(starts, broadcast_rows):
+        kept = starts.persist()
+        lookup = F.broadcast(kept)
+    else:
+        kept = lookup = starts.repartition("id_projeto").persist()
+    query = _to_files(cleaning.attach_start_dates(payments, lookup), output, checkpoint, available_now)
+    query.start_dates = kept
     return query
 
 

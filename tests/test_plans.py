@@ -65,9 +65,11 @@ def test_hot_projects_are_spread_when_projects_are_not_broadcast(spark, sf001, s
         for k, v in settings.items():
             spark.conf.set(k, v)
         payments = read_raw(spark, scratch, "pagamentos")
-        df = cleaning.clean_payments(payments, read_raw(spark, sf001, "projetos"))
+        df = cleaning.clean_payments(payments, read_raw(spark, sf001, "projetos"), broadcast_rows=0)
         assert df.count() == cleaning.clean_payments(read_raw(spark, sf001, "pagamentos"),
                                                      read_raw(spark, sf001, "projetos")).count()
+        small = cleaning.clean_payments(payments, read_raw(spark, sf001, "projetos"))
+        assert "BroadcastHashJoin" in plan(small) and "_salt" not in plan(small)
         df.collect()
         final = plan(df)
         # Either the hot project's rows were spread by salt, or adaptive execution split them.

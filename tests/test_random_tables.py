@@ -140,3 +140,16 @@ def test_job_matches_reference_sql_on_empty_tables(spark, empty_folder, name):
     cols, expected = duckdb_rows(empty_folder, reference_sql(name))
     assert df.columns == cols
     assert diff_rows(rows, expected) == []
+
+
+@pytest.mark.parametrize("folder_name", ["random", "sf0.01", "odd"])
+def test_salted_payment_join_matches_reference_sql(spark, random_folder, sf001, odd, folder_name):
+    from moradia.operators import cleaning
+    from moradia.sources.tables import read_raw
+
+    folder = {"random": random_folder, "sf0.01": sf001, "odd": odd}[folder_name]
+    df = cleaning.clean_payments(read_raw(spark, folder, "pagamentos"), read_raw(spark, folder, "projetos"),
+                                 broadcast_rows=0)
+    cols, expected = duckdb_rows(folder, reference_sql("clean_payments"))
+    assert df.columns == cols
+    assert diff_rows([tuple(r) for r in df.collect()], expected) == []

@@ -27,8 +27,9 @@ def test_payments_stream_resumes_without_loss_or_repeats(spark, sf0001, scratch)
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     land(first, landing, 3)
     payments = streams.read_arrivals(spark, landing, PAGAMENTOS, max_files_per_trigger=1)
-    for _ in range(2):
-        query = streams.stream_clean_payments(spark, payments, projetos, out, ckpt)
+    for broadcast_rows in (0, 10**6):
+        # First run with the shuffled lookup, the resumed run with the broadcast one.
+        query = streams.stream_clean_payments(spark, payments, projetos, out, ckpt, broadcast_rows=broadcast_rows)
         query.awaitTermination()
         query.start_dates.unpersist()
         land(rest, landing, 2)

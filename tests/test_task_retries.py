@@ -37,7 +37,8 @@ SCRIPT = textwrap.dedent(
 
     flaky = pagamentos.mapInPandas(fail_first_attempt, pagamentos.schema)
     projetos = read_raw(spark, folder, "projetos")
-    write_table(cleaning.clean_payments(flaky, projetos), out, "flaky")
+    # broadcast_rows=0 takes the shuffled, salted join that large project tables use.
+    write_table(cleaning.clean_payments(flaky, projetos, broadcast_rows=0), out, "flaky")
     write_table(cleaning.clean_payments(pagamentos, projetos), out, "steady")
     key = lambda r: repr(tuple(r))
     flaky_rows = sorted(read_table(spark, out, "flaky").collect(), key=key)
