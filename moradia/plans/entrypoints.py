@@ -292,3 +292,8 @@ def municipality_risk_exposure(spark: SparkSession, folder: str) -> DataFrame:
     projetos, municipios = _clean_projects_and_municipalities(spark, folder)
     risk = indicators.project_risk(projetos, municipios, AS_OF_DEFAULT, extra_columns=("id_municipio",))
     return summaries.municipality_risk_exposure(risk, municipios)
+
+
+def stage_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Construction stages paid out of order, per project."""
+    return summaries.stage_sequence_gaps(read_raw(spark, folder, "pagamentos"))

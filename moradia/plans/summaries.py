@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moradia.functions.bands import declared_band, income_band
@@ -19,7 +19,7 @@ from moradia.functions.dates import to_date_column
 from moradia.functions.ratios import ratio_or_null
 from moradia.operators.joins import project_start_dates, with_municipality
 from moradia.plans import indicators, reports
-from moradia.rules import DATE_INVALID, PAYMENT_PAID, RiskRules
+from moradia.rules import DATE_INVALID, PAYMENT_PAID, STAGE_ORDER, RiskRules
 
 
 def risk_by_state(risk: DataFrame) -> DataFrame:
@@ -325,3 +325,33 @@ def municipality_risk_exposure(risk: DataFrame, municipios: DataFrame) -> DataFr
         "projetos_ativos",
         *(F.coalesce(F.col(c), zero).cast("decimal(28,2)").alias(c) for c in ("valor_alto", "valor_medio", "valor_baixo")),
     )
+
+
+def stage_sequence_gaps(pagamentos: DataFrame, stages: Sequence[str] = STAGE_ORDER) -> DataFrame:
+    """Per project: construction stages first paid before an earlier stage was.
+
+    Paid payments (status exactly ``Pago``, valid date, stage text exactly one
+    of ``stages``) are reduced to the first payment date per (project, stage),
+    at most one row per stage. A stage is out of order when its first payment
+    precedes the first payment of some earlier stage, found by comparing it
+    with the latest first-payment date of the earlier stages (a window over
+    those few rows, never pairs of payments).
+    """
+    rank = F.array_position(F.array(*(F.lit(stage) for stage in stages)), F.col("etapa"))
+    paid_on = to_date_column(pagamentos, "dt_pagamento")
+    firsts = (
+        pagamentos.where((F.col("status_pagamento") == PAYMENT_PAID) & F.col("id_projeto").isNotNull())
+        .select("id_projeto", "etapa", rank.alias("ordem"), paid_on.alias("dt_pagamento"))
+        .where((F.col("ordem") > 0) & F.col("dt_pagamento").isNotNull())
+        .groupBy("id_projeto", "etapa", "ordem")
+        .agg(F.min("dt_pagamento").alias("primeiro"))
+    )
+    earlier = Window.partitionBy("id_projeto").orderBy("ordem").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = firsts.withColumn(
+        "fora", F.coalesce(F.col("primeiro") < F.max("primeiro").over(earlier), F.lit(False))
+    )
+    return flagged.groupBy("id_projeto").agg(
+        F.count(F.lit(1)).alias("etapas_pagas"),
+        F.count_if("fora").alias("etapas_fora_de_ordem"),
+        F.min_by(F.col("etapa"), F.when(F.col("fora"), F.col("ordem"))).alias("primeira_etapa_fora_de_ordem"),
+    )

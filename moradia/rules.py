@@ -18,6 +18,9 @@ STATUS_CONTRACTED = "Contratado"
 STATUS_CANCELLED = "Cancelado"
 STATUS_UNDER_REVIEW = "Em análise"
 
+# Construction stages of a project, in the order works proceed.
+STAGE_ORDER = ("Início de Obra", "Fundação", "Estrutura", "Cobertura", "Acabamento", "Entrega")
+
 # Payment status that counts as settled.
 PAYMENT_PAID = "Pago"
 

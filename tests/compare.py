@@ -38,7 +38,10 @@ def _sort_key(row):
         if v is None:
             out.append((0, ""))
         elif kind == "n":
-            out.append((1, f"{v:.6e}" if math.isfinite(v) else str(v)))
+            if math.isfinite(v) and v.is_integer() and abs(v) < 1e15:
+                out.append((1, f"{int(v):+020d}"))
+            else:
+                out.append((1, f"{v:.6e}" if math.isfinite(v) else str(v)))
         else:
             out.append((1, str(v)))
     return out

@@ -247,3 +247,20 @@ def test_salted_join_equals_plain_join_with_hot_and_null_keys(spark):
     salted = sorted(map(tuple, salted_left_join(left, right, "k", hot, salts=8).collect()), key=repr)
     plain = sorted(map(tuple, left.join(right, "k", "left").select("n", "k", "v").collect()), key=repr)
     assert salted == plain
+
+
+def test_stage_sequence_gaps(spark):
+    rows = [
+        (1, 1, "Início de Obra", D("1.00"), "2020-01-10", "Pago"),
+        (2, 1, "Fundação", D("1.00"), "2020-01-05", "Pago"),    # before the start of works
+        (3, 1, "Estrutura", D("1.00"), "2020-02-01", "Pago"),
+        (4, 1, "Cobertura", D("1.00"), "2020-01-20", "Pago"),   # before the structure
+        (5, 1, "ESTRUTURA", D("1.00"), "2019-01-01", "Pago"),   # not a canonical label
+        (6, 1, "Entrega", D("1.00"), "2019-01-01", "Pendente"), # not paid
+        (7, 2, "Fundação", D("1.00"), "2020-01-01", "Pago"),
+        (8, 2, "Fundação", D("1.00"), "junk", "Pago"),
+        (9, None, "Fundação", D("1.00"), "2020-01-01", "Pago"),
+    ]
+    df = spark.createDataFrame(rows, PAGAMENTOS)
+    got = {r[0]: tuple(r[1:]) for r in summaries.stage_sequence_gaps(df).collect()}
+    assert got == {1: (4, 2, "Fundação"), 2: (1, 0, None)}
