@@ -21,8 +21,16 @@ def normalize_header(name: str) -> str:
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`normalize_header`; the rows are untouched."""
-    return df.toDF(*(normalize_header(c) for c in df.columns))
+    """Rename every column with :func:`normalize_header`; the rows are untouched.
+
+    Fails, naming them, when two columns would get the same tidy name.
+    """
+    tidy = [normalize_header(c) for c in df.columns]
+    clashes = sorted({t for t in tidy if tidy.count(t) > 1})
+    if clashes:
+        originals = [c for c, t in zip(df.columns, tidy) if t in clashes]
+        raise ValueError(f"columns {originals!r} all tidy to {clashes!r}")
+    return df.toDF(*tidy)
 
 
 def header_listing(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -264,3 +264,13 @@ def test_stage_sequence_gaps(spark):
     df = spark.createDataFrame(rows, PAGAMENTOS)
     got = {r[0]: tuple(r[1:]) for r in summaries.stage_sequence_gaps(df).collect()}
     assert got == {1: (4, 2, "Fundação"), 2: (1, 0, None)}
+
+
+def test_clashing_headers_fail_early(spark):
+    import pytest
+
+    from moradia.sources.csv import normalize_headers
+
+    df = spark.createDataFrame([(1, 2)], "`Valor Total` int, `valor_total` int")
+    with pytest.raises(ValueError, match="valor_total"):
+        normalize_headers(df)
