@@ -297,3 +297,9 @@ def municipality_risk_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def stage_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Construction stages paid out of order, per project."""
     return summaries.stage_sequence_gaps(read_raw(spark, folder, "pagamentos"))
+
+
+def transfer_gap_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded transfers against paid payments, per state."""
+    raw = _Tables(spark, folder)
+    return summaries.transfer_gap_by_state(raw.pagamentos, raw.projetos, raw.municipios)

@@ -197,7 +197,7 @@ def risk_backfill(
     )
 
 
-def transfer_reconciliation(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame:
+def transfer_reconciliation(pagamentos: DataFrame, projetos: DataFrame, keep: tuple = ()) -> DataFrame:
     """Per project row: paid payments against the transfer the project records.
 
     Payments with status exactly ``Pago`` are summed per project first (a
@@ -210,7 +210,9 @@ def transfer_reconciliation(pagamentos: DataFrame, projetos: DataFrame) -> DataF
         .groupBy("id_projeto")
         .agg(F.count(F.lit(1)).alias("pagamentos_pagos"), F.sum("valor_pago").alias("valor_pago_total"))
     )
-    projects = projetos.select("id_projeto", "valor_total", "valor_repassado").where(F.col("id_projeto").isNotNull())
+    projects = projetos.select("id_projeto", "valor_total", "valor_repassado", *keep).where(
+        F.col("id_projeto").isNotNull()
+    )
     joined = projects.join(paid, on="id_projeto", how="left")
     paid_total = F.coalesce(F.col("valor_pago_total"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
     return joined.select(
@@ -220,6 +222,7 @@ def transfer_reconciliation(pagamentos: DataFrame, projetos: DataFrame) -> DataF
         F.coalesce(F.col("pagamentos_pagos"), F.lit(0)).cast("bigint").alias("pagamentos_pagos"),
         paid_total.alias("valor_pago_total"),
         (F.col("valor_repassado") - paid_total).alias("diferenca"),
+        *keep,
     )
 
 
@@ -355,3 +358,22 @@ def stage_sequence_gaps(pagamentos: DataFrame, stages: Sequence[str] = STAGE_ORD
         F.count_if("fora").alias("etapas_fora_de_ordem"),
         F.min_by(F.col("etapa"), F.when(F.col("fora"), F.col("ordem"))).alias("primeira_etapa_fora_de_ordem"),
     )
+
+
+def transfer_gap_by_state(pagamentos: DataFrame, projetos: DataFrame, municipios: DataFrame) -> DataFrame:
+    """Per state: recorded transfers against paid payments of its projects.
+
+    Built on the per-project reconciliation (payments summed per project
+    first), joined to the municipality's state; projects with a null or
+    unknown municipality are left out and a null state is its own group.
+    ``projetos_divergentes`` counts project rows whose recorded transfer is
+    present and differs from their paid total.
+    """
+    recon = transfer_reconciliation(pagamentos, projetos, keep=("id_municipio",))
+    placed = with_municipality(recon, municipios, how="inner", columns=("uf",))
+    return placed.groupBy("uf").agg(
+        F.count(F.lit(1)).alias("projetos"),
+        F.sum("valor_repassado").cast("decimal(28,2)").alias("valor_repassado"),
+        F.sum("valor_pago_total").cast("decimal(28,2)").alias("valor_pago_total"),
+        F.count_if(F.col("diferenca") != 0).alias("projetos_divergentes"),
+    )
