@@ -303,3 +303,9 @@ def transfer_gap_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded transfers against paid payments, per state."""
     raw = _Tables(spark, folder)
     return summaries.transfer_gap_by_state(raw.pagamentos, raw.projetos, raw.municipios)
+
+
+def beneficiary_income_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Beneficiaries per state and income band, and how many match their project's band."""
+    raw = _Tables(spark, folder)
+    return summaries.beneficiary_income_by_state(raw.beneficiarios, raw.projetos, raw.municipios)

@@ -377,3 +377,30 @@ def transfer_gap_by_state(pagamentos: DataFrame, projetos: DataFrame, municipios
         F.sum("valor_pago_total").cast("decimal(28,2)").alias("valor_pago_total"),
         F.count_if(F.col("diferenca") != 0).alias("projetos_divergentes"),
     )
+
+
+def beneficiary_income_by_state(beneficiarios: DataFrame, projetos: DataFrame, municipios: DataFrame) -> DataFrame:
+    """Per state and income band: beneficiaries, and those housed by a project targeting that band.
+
+    The band is derived from income (null when income is null). Beneficiaries
+    are counted per (project, band) first; each count then meets every
+    project row of its id (a repeated project row doubles them) and the
+    project's municipality, whose state groups the result (projects with an
+    unknown municipality are left out; a null state is its own group).
+    ``na_faixa_do_projeto`` counts those whose project's ``modalidade`` is
+    exactly their band.
+    """
+    per_band = (
+        beneficiarios.where(F.col("id_projeto").isNotNull())
+        .select("id_projeto", income_band("renda_mensal").alias("faixa_renda"))
+        .groupBy("id_projeto", "faixa_renda")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    projects = projetos.select("id_projeto", "id_municipio", "modalidade").where(F.col("id_projeto").isNotNull())
+    paired = per_band.join(projects, on="id_projeto", how="inner")
+    placed = with_municipality(paired, municipios, how="inner", columns=("uf",))
+    matches = F.when(F.col("modalidade") == F.col("faixa_renda"), F.col("n")).otherwise(F.lit(0))
+    return placed.groupBy("uf", "faixa_renda").agg(
+        F.sum("n").cast("bigint").alias("beneficiarios"),
+        F.sum(matches).cast("bigint").alias("na_faixa_do_projeto"),
+    )
