@@ -309,3 +309,8 @@ def beneficiary_income_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Beneficiaries per state and income band, and how many match their project's band."""
     raw = _Tables(spark, folder)
     return summaries.beneficiary_income_by_state(raw.beneficiarios, raw.projetos, raw.municipios)
+
+
+def delivery_lag_by_programme(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion lag of completed projects against plan, per programme."""
+    return summaries.delivery_lag_by_programme(read_raw(spark, folder, "projetos"))

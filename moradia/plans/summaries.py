@@ -19,7 +19,7 @@ from moradia.functions.dates import to_date_column
 from moradia.functions.ratios import ratio_or_null
 from moradia.operators.joins import project_start_dates, with_municipality
 from moradia.plans import indicators, reports
-from moradia.rules import DATE_INVALID, PAYMENT_PAID, STAGE_ORDER, RiskRules
+from moradia.rules import DATE_INVALID, PAYMENT_PAID, STAGE_ORDER, STATUS_COMPLETED, RiskRules
 
 
 def risk_by_state(risk: DataFrame) -> DataFrame:
@@ -404,3 +404,28 @@ def beneficiary_income_by_state(beneficiarios: DataFrame, projetos: DataFrame, m
         F.sum("n").cast("bigint").alias("beneficiarios"),
         F.sum(matches).cast("bigint").alias("na_faixa_do_projeto"),
     )
+
+
+def delivery_lag_by_programme(projetos: DataFrame) -> DataFrame:
+    """Per programme: how late completed projects finished against their plan.
+
+    Over project rows whose status is exactly ``Concluído`` and whose planned
+    and actual completion dates are both valid: count, mean and maximum of
+    actual minus planned completion in days (negative when early), and how
+    many finished on or before the planned date. Programme text is compared
+    exactly; null is its own group.
+    """
+    planned = to_date_column(projetos, "dt_conclusao_prevista")
+    actual = to_date_column(projetos, "dt_conclusao_real")
+    lag = F.datediff(actual, planned)
+    done = (
+        projetos.where(F.col("situacao") == STATUS_COMPLETED)
+        .select("programa", lag.alias("dias"))
+        .where(F.col("dias").isNotNull())
+    )
+    return done.groupBy("programa").agg(
+        F.count(F.lit(1)).alias("projetos"),
+        F.avg("dias").alias("media_dias_atraso"),
+        F.max("dias").cast("bigint").alias("max_dias_atraso"),
+        F.count_if(F.col("dias") <= 0).alias("no_prazo"),
+    )
