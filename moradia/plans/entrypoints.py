@@ -314,3 +314,9 @@ def beneficiary_income_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_lag_by_programme(spark: SparkSession, folder: str) -> DataFrame:
     """Completion lag of completed projects against plan, per programme."""
     return summaries.delivery_lag_by_programme(read_raw(spark, folder, "projetos"))
+
+
+def project_payment_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and cumulative paid amounts per project, against the contracted value."""
+    raw = _Tables(spark, folder)
+    return summaries.project_payment_curve(raw.pagamentos, raw.projetos)

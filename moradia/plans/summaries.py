@@ -429,3 +429,34 @@ def delivery_lag_by_programme(projetos: DataFrame) -> DataFrame:
         F.max("dias").cast("bigint").alias("max_dias_atraso"),
         F.count_if(F.col("dias") <= 0).alias("no_prazo"),
     )
+
+
+def project_payment_curve(pagamentos: DataFrame, projetos: DataFrame) -> DataFrame:
+    """Per project and month: paid amount, cumulative paid amount and its share of the contract.
+
+    Paid payments (status exactly ``Pago``, valid date, project id present)
+    are summed per (project, month of payment) first, so the running sum is a
+    window over at most one row per month of a project, whatever its number
+    of payments. Each month row then meets every project row of its id;
+    ``percentual_acumulado`` is the cumulative amount x 100 / the contracted
+    value, null for a null or zero value.
+    """
+    month = F.trunc(to_date_column(pagamentos, "dt_pagamento"), "month")
+    monthly = (
+        pagamentos.where((F.col("status_pagamento") == PAYMENT_PAID) & F.col("id_projeto").isNotNull())
+        .select("id_projeto", month.alias("mes"), "valor_pago")
+        .where(F.col("mes").isNotNull())
+        .groupBy("id_projeto", "mes")
+        .agg(F.sum("valor_pago").alias("pago_no_mes"))
+    )
+    so_far = Window.partitionBy("id_projeto").orderBy("mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = monthly.withColumn("pago_acumulado", F.sum("pago_no_mes").over(so_far))
+    projects = projetos.select("id_projeto", "valor_total").where(F.col("id_projeto").isNotNull())
+    return curve.join(projects, on="id_projeto", how="inner").select(
+        "id_projeto",
+        "mes",
+        "pago_no_mes",
+        "pago_acumulado",
+        "valor_total",
+        ratio_or_null("pago_acumulado", "valor_total", 100.0).alias("percentual_acumulado"),
+    )
