@@ -320,3 +320,9 @@ def project_payment_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and cumulative paid amounts per project, against the contracted value."""
     raw = _Tables(spark, folder)
     return summaries.project_payment_curve(raw.pagamentos, raw.projetos)
+
+
+def deficit_priority_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities ranked within their state by housing deficit still uncovered."""
+    raw = _Tables(spark, folder)
+    return summaries.deficit_priority_ranking(raw.projetos, raw.municipios)

@@ -460,3 +460,40 @@ def project_payment_curve(pagamentos: DataFrame, projetos: DataFrame) -> DataFra
         "valor_total",
         ratio_or_null("pago_acumulado", "valor_total", 100.0).alias("percentual_acumulado"),
     )
+
+
+def deficit_priority_ranking(projetos: DataFrame, municipios: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:
+    """Per municipality with a state: housing deficit left after delivered and active units, ranked in its state.
+
+    Projects are summed per municipality first (units delivered by any
+    project row, units planned by rows exactly ``Em execução`` or
+    ``Contratado``), so the ranking window runs over the fixed-size
+    municipality table. ``lacuna`` is deficit minus delivered minus planned
+    active units (null when the deficit is null); ``posicao_na_uf`` ranks the
+    municipalities of a state by ``lacuna``, largest first, nulls last, ties
+    by municipality id.
+    """
+    active = F.col("situacao").isin(*rules.active_statuses)
+    per_city = (
+        projetos.where(F.col("id_municipio").isNotNull())
+        .groupBy("id_municipio")
+        .agg(
+            F.sum("unidades_entregues").alias("entregues"),
+            F.sum(F.when(active, F.col("unidades_previstas"))).alias("previstas"),
+        )
+    )
+    cities = municipios.where(F.col("uf").isNotNull()).select("id_municipio", "nome_municipio", "uf", "deficit_habitacional")
+    joined = cities.join(per_city, on="id_municipio", how="left")
+    delivered = F.coalesce(F.col("entregues"), F.lit(0)).cast("bigint")
+    planned = F.coalesce(F.col("previstas"), F.lit(0)).cast("bigint")
+    ranked = joined.select(
+        "id_municipio",
+        "nome_municipio",
+        "uf",
+        "deficit_habitacional",
+        delivered.alias("unidades_entregues"),
+        planned.alias("unidades_previstas_ativas"),
+        (F.col("deficit_habitacional") - delivered - planned).alias("lacuna"),
+    )
+    in_state = Window.partitionBy("uf").orderBy(F.desc_nulls_last("lacuna"), F.asc("id_municipio"))
+    return ranked.withColumn("posicao_na_uf", F.row_number().over(in_state).cast("bigint"))
