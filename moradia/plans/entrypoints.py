@@ -326,3 +326,8 @@ def deficit_priority_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Municipalities ranked within their state by housing deficit still uncovered."""
     raw = _Tables(spark, folder)
     return summaries.deficit_priority_ranking(raw.projetos, raw.municipios)
+
+
+def programme_cost_per_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracted value per planned and delivered unit, per programme and dwelling type."""
+    return summaries.programme_cost_per_unit(read_raw(spark, folder, "projetos"))

@@ -497,3 +497,27 @@ def deficit_priority_ranking(projetos: DataFrame, municipios: DataFrame, rules:
     )
     in_state = Window.partitionBy("uf").orderBy(F.desc_nulls_last("lacuna"), F.asc("id_municipio"))
     return ranked.withColumn("posicao_na_uf", F.row_number().over(in_state).cast("bigint"))
+
+
+def programme_cost_per_unit(projetos: DataFrame) -> DataFrame:
+    """Per (programme, dwelling type): contracted value per planned and per delivered unit.
+
+    Sums over every project row (repeats counted) of the exact text pair, a
+    null being its own value; a cost is null when its unit count is 0 or null.
+    """
+    totals = projetos.groupBy("programa", "tipologia").agg(
+        F.count(F.lit(1)).alias("projetos"),
+        F.sum("valor_total").cast("decimal(28,2)").alias("valor_total"),
+        F.sum("unidades_previstas").alias("unidades_previstas"),
+        F.sum("unidades_entregues").alias("unidades_entregues"),
+    )
+    return totals.select(
+        "programa",
+        "tipologia",
+        "projetos",
+        "valor_total",
+        "unidades_previstas",
+        "unidades_entregues",
+        ratio_or_null("valor_total", "unidades_previstas").alias("valor_por_unidade_prevista"),
+        ratio_or_null("valor_total", "unidades_entregues").alias("valor_por_unidade_entregue"),
+    )
