@@ -51,8 +51,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs write their tables.
 
     Taken from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh temporary folder of its own, which then becomes its
-    checkpoint folder as well.
+    setting gets a fresh temporary folder of its own, kept as the checkpoint
+    folder of its Spark context.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -63,7 +63,6 @@ def shared_work_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="moradia-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
