@@ -32,9 +32,10 @@ from moradia.llm.components import connected_components, smallest_reachable
 from moradia.llm.text import mix, pieces, shingle_sets
 from moradia.session import new_run_dir
 
-# Shingles per fragment for the largest sets of a size class. Below 1 / 0.176
-# there are always more fragments than differences at a similarity of 85 %.
-FRAGMENT_SHINGLES = 4.5
+# The share of its fragments that the largest set of a size class names. With
+# more, fragments get larger, but small and empty ones must be named as well,
+# and those agree by chance.
+NAMED_SHARE = 0.78
 # A block of a neighbourhood holds about so many documents and shingles.
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
@@ -93,7 +94,7 @@ def fragment_names(n: int, shingles: np.ndarray, percent: int, size_class: int)
     as they rarely agree by chance; empty ones last.
     """
     differing = n * (100 - percent) // percent
-    k = max(int(size_class / FRAGMENT_SHINGLES), size_class * (100 - percent) // percent) + 1
+    k = int(size_class * (100 - percent) / percent / NAMED_SHARE) + 1
     place = (shingles >> np.uint64(32)) * np.uint64(k) >> np.uint64(32)
     heads = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     size = np.diff(np.append(heads, n))
