@@ -6,4 +6,3 @@ SELECT p.id_projeto, p.unidades_previstas, p.unidades_entregues, coalesce(h.n, 0
        CASE WHEN p.unidades_entregues <> 0 THEN coalesce(h.n, 0)::DOUBLE * 1.0 / p.unidades_entregues::DOUBLE END
            AS beneficiarios_por_unidade
 FROM projetos p LEFT JOIN housed h ON p.id_projeto = h.id_projeto
-WHERE p.id_projeto IS NOT NULL

@@ -1,7 +1,7 @@
 -- Per municipality with a state: deficit left after delivered and active planned units, ranked in its state.
 WITH per_city AS (
     SELECT id_municipio, sum(unidades_entregues) AS entregues,
-           sum(unidades_previstas) FILTER (WHERE situacao IN ('Em execução', 'Contratado')) AS previstas
+           sum(greatest(unidades_previstas - coalesce(unidades_entregues, 0), 0)) FILTER (WHERE situacao IN ('Em execução', 'Contratado')) AS previstas
     FROM projetos
     WHERE id_municipio IS NOT NULL
     GROUP BY id_municipio

@@ -201,8 +201,8 @@ def transfer_reconciliation(pagamentos: DataFrame, projetos: DataFrame, keep: tu
     """Per project row: paid payments against the transfer the project records.
 
     Payments with status exactly ``Pago`` are summed per project first (a
-    project-sized table), then attached to every project row with an id;
-    projects without paid payments show 0. ``diferenca`` is the recorded
+    project-sized table), then attached to every project row; rows without
+    paid payments, and those without an id, show 0. ``diferenca`` is the recorded
     transfer minus the paid total (null when the transfer is null).
     """
     paid = (
@@ -210,9 +210,7 @@ def transfer_reconciliation(pagamentos: DataFrame, projetos: DataFrame, keep: tu
         .groupBy("id_projeto")
         .agg(F.count(F.lit(1)).alias("pagamentos_pagos"), F.sum("valor_pago").alias("valor_pago_total"))
     )
-    projects = projetos.select("id_projeto", "valor_total", "valor_repassado", *keep).where(
-        F.col("id_projeto").isNotNull()
-    )
+    projects = projetos.select("id_projeto", "valor_total", "valor_repassado", *keep)
     joined = projects.join(paid, on="id_projeto", how="left")
     paid_total = F.coalesce(F.col("valor_pago_total"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
     return joined.select(
@@ -244,14 +242,12 @@ def monthly_paid_by_stage(pagamentos: DataFrame) -> DataFrame:
 def beneficiaries_per_unit(beneficiarios: DataFrame, projetos: DataFrame) -> DataFrame:
     """Per project row: beneficiary rows housed against dwellings delivered.
 
-    Beneficiaries are counted per project first; every project row with an id
-    gets its count (0 when none). ``beneficiarios_por_unidade`` is null when
+    Beneficiaries are counted per project first; every project row
+    gets its count (0 when none or when the row has no id). ``beneficiarios_por_unidade`` is null when
     no unit was delivered.
     """
     housed = reports.beneficiaries_per_project(beneficiarios, {"beneficiarios": F.count(F.lit(1))})
-    projects = projetos.select("id_projeto", "unidades_previstas", "unidades_entregues").where(
-        F.col("id_projeto").isNotNull()
-    )
+    projects = projetos.select("id_projeto", "unidades_previstas", "unidades_entregues")
     joined = projects.join(housed, on="id_projeto", how="left")
     count = F.coalesce(F.col("beneficiarios"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -466,20 +462,21 @@ def deficit_priority_ranking(projetos: DataFrame, municipios: DataFrame, rules:
     """Per municipality with a state: housing deficit left after delivered and active units, ranked in its state.
 
     Projects are summed per municipality first (units delivered by any
-    project row, units planned by rows exactly ``Em execução`` or
-    ``Contratado``), so the ranking window runs over the fixed-size
+    project row, units planned but not yet delivered by rows exactly
+    ``Em execução`` or ``Contratado``), so the ranking window runs over the fixed-size
     municipality table. ``lacuna`` is deficit minus delivered minus planned
     active units (null when the deficit is null); ``posicao_na_uf`` ranks the
     municipalities of a state by ``lacuna``, largest first, nulls last, ties
     by municipality id.
     """
     active = F.col("situacao").isin(*rules.active_statuses)
+    open_units = F.greatest(F.col("unidades_previstas") - F.coalesce("unidades_entregues", F.lit(0)), F.lit(0))
     per_city = (
         projetos.where(F.col("id_municipio").isNotNull())
         .groupBy("id_municipio")
         .agg(
             F.sum("unidades_entregues").alias("entregues"),
-            F.sum(F.when(active, F.col("unidades_previstas"))).alias("previstas"),
+            F.sum(F.when(active, open_units)).alias("previstas"),
         )
     )
     cities = municipios.where(F.col("uf").isNotNull()).select("id_municipio", "nome_municipio", "uf", "deficit_habitacional")

@@ -9,7 +9,6 @@ recon AS (
     SELECT p.id_municipio, p.valor_repassado, coalesce(paid.s, 0)::DECIMAL(28,2) AS pago,
            p.valor_repassado - coalesce(paid.s, 0)::DECIMAL(28,2) AS diferenca
     FROM projetos p LEFT JOIN paid ON p.id_projeto = paid.id_projeto
-    WHERE p.id_projeto IS NOT NULL
 )
 SELECT m.uf, count(*)::BIGINT AS projetos, sum(r.valor_repassado)::DECIMAL(28,2) AS valor_repassado,
        sum(r.pago)::DECIMAL(28,2) AS valor_pago_total,

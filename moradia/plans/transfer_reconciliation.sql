@@ -9,4 +9,3 @@ SELECT p.id_projeto, p.valor_total, p.valor_repassado, coalesce(paid.n, 0)::BIGI
        coalesce(paid.s, 0)::DECIMAL(28,2) AS valor_pago_total,
        p.valor_repassado - coalesce(paid.s, 0)::DECIMAL(28,2) AS diferenca
 FROM projetos p LEFT JOIN paid ON p.id_projeto = paid.id_projeto
-WHERE p.id_projeto IS NOT NULL
