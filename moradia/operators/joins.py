@@ -22,30 +22,15 @@ BROADCAST_ROW_LIMIT = 200_000
 MUNICIPALITY_ATTRIBUTES = ("nome_municipio", "uf", "populacao", "idhm", "deficit_habitacional")
 
 
-# Outcomes of earlier data checks (row bounds, hot keys), by semantic plan,
-# input files and question: the same plan over the same files has the same
-# rows, and a rewritten table has new file names, so a stale answer cannot be
-# reused.
-_CHECKS: dict[tuple, object] = {}
-
-
-def _checked(df: DataFrame, question: tuple, compute):
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), question)
-    if key not in _CHECKS:
-        _CHECKS[key] = compute()
-    return _CHECKS[key]
-
-
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return _checked(df, ("rows at most", max_rows), lambda: df.limit(max_rows + 1).count() <= max_rows)
+    """Whether ``df`` has at most ``max_rows`` rows now; for a Parquet table, from its footers alone."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    table; above the bound the join falls back to a shuffle join.
+    Above the bound the join falls back to a shuffle join.
     """
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
@@ -91,11 +76,8 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     about ``1 / share`` values come back (false positives are possible and
     harmless), so the list is bounded whatever the table size.
     """
-    def compute():
-        row = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()
-        return sorted(v for v in (row[0] if row else []) if v is not None)
-
-    return list(_checked(df, ("hot keys", key, share), compute))
+    row = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()
+    return sorted(v for v in (row[0] if row else []) if v is not None)
 
 
 def salted_left_join(

@@ -49,7 +49,7 @@ BAND_LABEL_SUBSTRINGS = (
 RISK_HIGH = "Alto"
 RISK_MEDIUM = "Médio"
 RISK_LOW = "Baixo"
-RISK_LOW_TRANSFER_SHARE = 0.5
+RISK_LOW_TRANSFER_SHARE = Decimal("0.5")
 RISK_LARGE_VALUE = Decimal("10000000")
 ACTIVE_STATUSES = (STATUS_UNDER_WAY, STATUS_CONTRACTED)
 
@@ -75,8 +75,8 @@ STAGE_VIEW_NAME = "vw_pagamentos_por_etapa"
 # white space ignored (Java regex; \A and \z anchor the whole text).
 CPF_MASK_PATTERN = r"(?U)\A[\s\x1c-\x1f]*\d{3}\.\d{3}\.\d{3}-\d{2}[\s\x1c-\x1f]*\z"
 
-# A raw date is yyyy-M-d: four-digit year, one- or two-digit month and day.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# A raw date is yyyy-M-d: four-digit year from 0001 on, one- or two-digit month and day.
+DATE_TEXT_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 DATE_FORMAT = "yyyy-M-d"
 
 # Reference date used when a caller gives none; results that depend on
@@ -105,6 +105,6 @@ class RiskRules:
     """Parameters of the active-project risk classification."""
 
     active_statuses: tuple = ACTIVE_STATUSES
-    low_transfer_share: float = RISK_LOW_TRANSFER_SHARE
+    low_transfer_share: Decimal = RISK_LOW_TRANSFER_SHARE
     large_value: Decimal = RISK_LARGE_VALUE
     labels: tuple = field(default=(RISK_HIGH, RISK_MEDIUM, RISK_LOW))
