@@ -20,7 +20,7 @@ import datetime as dt
 import sys
 
 from moradia.plans import entrypoints, jobs
-from moradia.rules import AS_OF_DEFAULT, TOP_K_DEFAULT
+from moradia.rules import TOP_K_DEFAULT
 from moradia.session import build_session
 from moradia.sources.csv import write_csv_table
 
@@ -44,7 +44,7 @@ def parser() -> argparse.ArgumentParser:
     refresh = sub.add_parser("refresh", help="cleaning then indicators, restartable by run id")
     refresh.add_argument("--raw", required=True)
     refresh.add_argument("--out", required=True)
-    refresh.add_argument("--as-of", type=_date, default=AS_OF_DEFAULT)
+    refresh.add_argument("--as-of", type=_date, default=dt.date.today(), help="reference date (default: today)")
     refresh.add_argument("--run-id")
     clean = sub.add_parser("clean", help="write the cleaned layer and its quality report")
     clean.add_argument("--raw", required=True)
@@ -53,7 +53,7 @@ def parser() -> argparse.ArgumentParser:
     ind = sub.add_parser("indicators", help="write the indicator tables and the consolidated report")
     ind.add_argument("--cleaned", required=True)
     ind.add_argument("--out", required=True)
-    ind.add_argument("--as-of", type=_date, default=AS_OF_DEFAULT)
+    ind.add_argument("--as-of", type=_date, default=dt.date.today(), help="reference date (default: today)")
     ind.add_argument("--top", type=int, default=TOP_K_DEFAULT)
     csv = sub.add_parser("export-csv", help="write the cleaned tables as CSV folders")
     csv.add_argument("--cleaned", required=True)

@@ -17,7 +17,7 @@ from moradia.operators.audit import audit_null_keys as _audit_null_keys
 from moradia.operators.audit import quality_report as _quality_report
 from moradia.plans import indicators, reports, summaries
 from moradia.rules import AS_OF_DEFAULT, BACKFILL_DEFAULT, TOP_K_DEFAULT
-from moradia.sources.tables import read_raw
+from moradia.sources.tables import read_raw, table_path
 
 
 class _Tables:
@@ -169,7 +169,7 @@ def payments_by_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the paid-payments-by-stage view and returns its rows."""
-    return reports.publish_stage_view(spark, read_raw(spark, folder, "pagamentos"))
+    return reports.publish_stage_view(spark, f"parquet.`{table_path(folder, 'pagamentos')}`")
 
 
 # ---------------------------------------------------------------- indicators

@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,12 +121,16 @@ def _write_manifest(spark: SparkSession, layer: str, run_id: str, state: str, as
 
 def layer_run(spark: SparkSession, layer: str) -> str | None:
     """Run id of the complete layer in ``layer``, or None if it is absent or unfinished."""
+    found = _complete_manifest(spark, layer)
+    return found["run_id"] if found else None
+
+
+def _complete_manifest(spark: SparkSession, layer: str) -> Row | None:
+    """The manifest of a complete layer; one that a stop left without rows counts as unfinished."""
     if not path_exists(spark, table_path(layer, MANIFEST)):
         return None
-    rows = read_table(spark, layer, MANIFEST).collect()
-    if len(rows) == 1 and rows[0]["state"] == "complete":
-        return rows[0]["run_id"]
-    return None
+    rows = read_table(spark, layer, MANIFEST, _MANIFEST_SCHEMA).collect()
+    return rows[0] if len(rows) == 1 and rows[0]["state"] == "complete" else None
 
 
 def _require_layer(spark: SparkSession, layer: str, run_id: str | None) -> None:
@@ -140,8 +144,10 @@ def _require_layer(spark: SparkSession, layer: str, run_id: str | None) -> None:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_portfolio(spark: SparkSession, raw_folder: str, out_folder: str, run_id: str | None = None) -> DataFrame:
-    """Validate and correct the four raw tables and write the cleaned layer.
+def clean_portfolio(
+    spark: SparkSession, raw_folder: str, out_folder: str, run_id: str | None = None, names: Sequence[str] = AUDIT_TABLE_ORDER
+) -> DataFrame:
+    """Validate and correct the raw tables ``names`` (all four by default) and write the cleaned layer.
 
     Municipalities are written unchanged, the other tables as their cleaning
     rules produce them; no row is dropped. The quality report's counts are
@@ -158,6 +164,7 @@ def clean_portfolio(spark: SparkSession, raw_folder: str, out_folder: str, run_i
         "pagamentos": cleaning.clean_payments(raw.pagamentos, raw.projetos),
         "beneficiarios": cleaning.clean_beneficiaries(raw.beneficiarios),
     }
+    cleaned = {name: df for name, df in cleaned.items() if name in names}
     # The quality counts are observed while each table is written: one pass
     # over the data, counted from the write's successful tasks only.
     entries = {name: count_entries(df, name) for name, df in cleaned.items()}
@@ -172,7 +179,7 @@ def clean_portfolio(spark: SparkSession, raw_folder: str, out_folder: str, run_i
 
     run_concurrently({name: (lambda name=name: write(name)) for name in cleaned})
     rows = []
-    for name in AUDIT_TABLE_ORDER:
+    for name in (name for name in AUDIT_TABLE_ORDER if name in cleaned):
         metrics = observations[name].get if any(c is not None for _, _, c in entries[name]) else {}
         for i, (rule, column, count) in enumerate(entries[name]):
             rows.append((name, rule, column, 0 if count is None else int(metrics[f"c{i}"])))
@@ -266,8 +273,8 @@ def refresh_portfolio(
     """Cleaning then indicators, from raw tables to the consolidated report.
 
     Restartable: called again with the same ``run_id`` after a stop, a layer
-    already completed by that run is kept and the rest is rebuilt, so the
-    result equals that of an uninterrupted run. The indicators read only the
+    already completed by that run is kept and the rest is rebuilt, as are
+    indicators of another ``as_of``, so the result equals that of an uninterrupted run. The indicators read only the
     cleaned layer completed by this run.
     """
     run_id = run_id or uuid.uuid4().hex
@@ -276,7 +283,8 @@ def refresh_portfolio(
     if layer_run(spark, cleaned_layer) != run_id:
         clean_portfolio(spark, raw_folder, out, run_id)
     indicator_layer = f"{out}/{INDICATORS}"
-    if layer_run(spark, indicator_layer) != run_id:
+    built = _complete_manifest(spark, indicator_layer)
+    if not built or (built["run_id"], built["as_of"]) != (run_id, as_of):
         build_indicators(spark, cleaned_layer, out, as_of, run_id=run_id, expected_cleaning_run=run_id)
     return read_table(spark, indicator_layer, "consolidated_report")
 
@@ -291,8 +299,8 @@ def portfolio_sql_reports(spark: SparkSession, raw: Portfolio, as_of: dt.date =
 
     The raw tables become temporary views under their own names, each report
     a view under its job name, and the paid-payments-by-stage result the view
-    ``vw_pagamentos_por_etapa``. Returns, in SQL over those views, the number
-    of rows of each report and of the stage view.
+    ``vw_pagamentos_por_etapa``. Returns all rows of the reports and of the
+    stage view: ``relatorio`` names the view and ``linha`` is its row as JSON.
     """
     for name, df in raw._asdict().items():
         df.createOrReplaceTempView(name)
@@ -304,9 +312,9 @@ def portfolio_sql_reports(spark: SparkSession, raw: Portfolio, as_of: dt.date =
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    reports.publish_stage_view(spark, spark.table("pagamentos"), STAGE_VIEW_NAME, source_view="pagamentos")
-    counted = [*PORTFOLIO_REPORTS, STAGE_VIEW_NAME]
-    sql = " UNION ALL ".join(f"SELECT '{name}' AS relatorio, COUNT(*) AS linhas FROM {name}" for name in counted)
+    reports.publish_stage_view(spark, "pagamentos")
+    rows = "SELECT '{0}' AS relatorio, to_json(struct(*), map('ignoreNullFields', 'false')) AS linha FROM {0}"
+    sql = " UNION ALL ".join(rows.format(name) for name in (*PORTFOLIO_REPORTS, STAGE_VIEW_NAME))
     return spark.sql(sql)
 
 
@@ -326,10 +334,10 @@ def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_indicators_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Indicators from the cleaned layer of ``folder``, both in a fresh run folder."""
+    """Indicators from the cleaned projects and municipalities of ``folder``, all in a fresh run folder."""
     out = new_run_dir(spark, "build_indicators")
     run_id = uuid.uuid4().hex
-    clean_portfolio(spark, folder, out, run_id)
+    clean_portfolio(spark, folder, out, run_id, names=("municipios", "projetos"))
     return build_indicators(spark, f"{out}/{CLEANED}", out, AS_OF_DEFAULT, expected_cleaning_run=run_id)
 
 

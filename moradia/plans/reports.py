@@ -198,21 +198,12 @@ GROUP BY etapa
 """
 
 
-def publish_stage_view(
-    spark: SparkSession,
-    pagamentos: DataFrame,
-    view: str = STAGE_VIEW_NAME,
-    source_view: str = "pagamentos",
-) -> DataFrame:
-    """Register ``view`` (paid payments by stage) for SQL users and return its rows.
-
-    The payments are registered as ``source_view`` and the stage view is
-    defined in SQL over that name, so it is expanded again at every query:
-    replacing ``source_view`` with new data changes what the view returns.
+def publish_stage_view(spark: SparkSession, source: str, view: str = STAGE_VIEW_NAME) -> DataFrame:
+    """Register ``view`` (paid payments by stage) for SQL users of the session and return its rows.
+
+    ``source`` names the payments in SQL: a table, a view or a path such as
+    ``parquet.`/data/pagamentos.parquet```. Spark resolves it anew at every
+    query, so files that are added or replaced change what the view returns.
     """
-    pagamentos.createOrReplaceTempView(source_view)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {view} AS "
-        + STAGE_VIEW_SQL.format(source=source_view, paid=PAYMENT_PAID)
-    )
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS " + STAGE_VIEW_SQL.format(source=source, paid=PAYMENT_PAID))
     return spark.table(view)
