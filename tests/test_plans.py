@@ -1,5 +1,7 @@
 """Physical-plan checks: built-in expressions only, pruned scans, bounded broadcasts, top-k."""
 
+from decimal import Decimal
+
 import pytest
 
 from moradia.plans import entrypoints
@@ -92,17 +94,33 @@ def test_delivery_efficiency_is_one_aggregation_without_self_join(spark, sf0001)
     assert optimized.count("Join ") == 1
 
 
-def test_stage_view_follows_the_payment_table(spark, sf0001):
-    from pyspark.sql import functions as F
-
+def test_stage_view_follows_the_payment_files(spark, scratch):
+    """The view reads added and replaced files; the payments are made up for the test."""
     from moradia.plans import reports
     from moradia.rules import STAGE_VIEW_NAME
-    from moradia.sources.tables import read_raw
-
-    payments = read_raw(spark, sf0001, "pagamentos")
-    before = reports.publish_stage_view(spark, payments, source_view="stage_view_source")
-    total = sum(r.total_pagamentos_pago for r in before.collect())
-    payments.where(F.col("etapa") == "Estrutura").createOrReplaceTempView("stage_view_source")
-    after = spark.table(STAGE_VIEW_NAME).collect()
-    assert {r.etapa for r in after} == {"Estrutura"}
-    assert sum(r.total_pagamentos_pago for r in after) < total
+
+    def write(mode, *amounts):
+        rows = [("Estrutura", Decimal(a), "Pago") for a in amounts]
+        spark.createDataFrame(rows, "etapa string, valor_pago decimal(18,2), status_pagamento string").write.mode(mode).parquet(path)
+
+    def total():
+        return [(r.etapa, r.total_pagamentos_pago, r.soma_valores_pg) for r in spark.table(STAGE_VIEW_NAME).collect()]
+
+    path = f"{scratch}/pagamentos.parquet"
+    write("overwrite", 10, 20)
+    reports.publish_stage_view(spark, f"parquet.`{path}`")
+    assert total() == [("Estrutura", 2, Decimal(30))]
+    write("append", 5)
+    assert total() == [("Estrutura", 3, Decimal(35))]
+    write("overwrite", 7)
+    assert total() == [("Estrutura", 1, Decimal(7))]
+
+
+def test_broadcast_check_sees_a_replaced_table(spark, scratch):
+    from moradia.operators.joins import is_bounded
+
+    path = f"{scratch}/t.parquet"
+    spark.range(5).write.parquet(path)
+    assert is_bounded(spark.read.parquet(path), 10)
+    spark.range(11).write.mode("overwrite").parquet(path)
+    assert not is_bounded(spark.read.parquet(path), 10)

@@ -12,7 +12,6 @@ JOBS = {
     "csv_export": (jobs.csv_export_job, "csv_export"),
     "build_indicators": (jobs.build_indicators_job, "consolidated_report"),
     "refresh_portfolio": (jobs.refresh_portfolio_job, "consolidated_report"),
-    "portfolio_sql_reports": (jobs.portfolio_sql_reports_job, "portfolio_sql_reports"),
     "stream_clean_payments": (streams.stream_clean_payments_job, "clean_payments"),
     "stream_payments_by_stage": (streams.stream_payments_by_stage_job, "payments_by_stage"),
     "stream_beneficiary_checks": (streams.stream_beneficiary_checks_job, "clean_beneficiaries"),
