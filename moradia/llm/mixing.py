@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moradia.llm.text import word_count
+from moradia.session import new_run_dir
 
 DIMENSIONS = ("source", "lang", "topic")
 # Values with a smaller share of the tokens are one value together, so that the
@@ -79,20 +80,25 @@ def mix_sources(
         F.coalesce(topic_of(F.col("text").cast("string")), F.lit("general")).alias("topic"),
         word_count(F.col("text")).alias("n_tokens"),
     )
-    frequent = described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
-    total = frequent.agg(F.sum("tokens")).first()[0] or 0
+    # The texts are read once for the tokens of every combination, and once to sample.
+    spark = documents.sparkSession
+    path = new_run_dir(spark, "source-mixing")
+    described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).write.parquet(path)
+    combinations = spark.read.schema("source string, lang string, topic string, tokens long").parquet(path)
+    total = combinations.agg(F.sum("tokens")).first()[0] or 0
+    pooled = {}
     for name in DIMENSIONS:
-        sums = frequent.groupBy(name).agg(F.sum("tokens").alias("t")).where(F.col("t") >= LEAST_SHARE * total)
+        sums = combinations.groupBy(name).agg(F.sum("tokens").alias("t")).where(F.col("t") >= LEAST_SHARE * total)
         values = [row[0] for row in sums.collect()]  # at most 1 / LEAST_SHARE
-        described = described.withColumn(name, F.when(F.col(name).isin(values), F.col(name)).otherwise("(other)"))
-    cells = described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).toPandas()
+        pooled[name] = F.when(F.col(name).isin(values), F.col(name)).otherwise("(other)")
+    described = described.withColumns(pooled)
+    cells = combinations.withColumns(pooled).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
     goals = {}
     for name in DIMENSIONS:
         present = cells.groupby(name)["tokens"].sum().astype(float)
         given = pd.Series((targets or {}).get(name, {}), dtype=float).reindex(present.index).fillna(0)
         goals[name] = given / given.sum() if given.sum() else target_shares(present, exponent)
     cells["probability"] = rake(cells, goals, keep)
-    spark = documents.sparkSession
     rates = spark.createDataFrame(
         [tuple(row) for row in cells[[*DIMENSIONS, "probability"]].itertuples(index=False)], "source string, lang string, topic string, probability double"
     )
