@@ -1,14 +1,15 @@
 """Command line for the portfolio jobs.
 
-    python -m moradia.cli refresh    --raw DIR --out DIR [--as-of YYYY-MM-DD] [--run-id ID]
-    python -m moradia.cli clean      --raw DIR --out DIR [--run-id ID]
+    python -m moradia.cli refresh    --raw DIR --out DIR [--csv ENCODING] [--as-of YYYY-MM-DD] [--run-id ID]
+    python -m moradia.cli clean      --raw DIR --out DIR [--csv ENCODING] [--run-id ID]
     python -m moradia.cli indicators --cleaned DIR --out DIR [--as-of YYYY-MM-DD] [--top K]
     python -m moradia.cli export-csv --cleaned DIR --out DIR
     python -m moradia.cli run NAME   --raw DIR --out PATH [--format parquet|csv]
     python -m moradia.cli list
 
 ``run`` writes the result of one named job over the raw tables in ``--raw``
-(see ``list``). On a cluster, submit the same module with ``spark-submit``
+(see ``list``). With ``--csv`` the raw tables are CSV text in that encoding,
+by default UTF-8, instead of Parquet. On a cluster, submit the same module with ``spark-submit``
 and ship the package with ``--py-files``; the master and resources come from
 ``spark-submit``, and ``spark.checkpoint.dir`` must name a shared folder.
 """
@@ -46,10 +47,12 @@ def parser() -> argparse.ArgumentParser:
     refresh.add_argument("--out", required=True)
     refresh.add_argument("--as-of", type=_date, default=dt.date.today(), help="reference date (default: today)")
     refresh.add_argument("--run-id")
+    refresh.add_argument("--csv", nargs="?", const="UTF-8", metavar="ENCODING", help="raw tables are CSV text (default encoding: UTF-8)")
     clean = sub.add_parser("clean", help="write the cleaned layer and its quality report")
     clean.add_argument("--raw", required=True)
     clean.add_argument("--out", required=True)
     clean.add_argument("--run-id")
+    clean.add_argument("--csv", nargs="?", const="UTF-8", metavar="ENCODING", help="raw tables are CSV text (default encoding: UTF-8)")
     ind = sub.add_parser("indicators", help="write the indicator tables and the consolidated report")
     ind.add_argument("--cleaned", required=True)
     ind.add_argument("--out", required=True)
@@ -75,9 +78,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(app_name=f"moradia-{args.command}")
     if args.command == "refresh":
-        result = jobs.refresh_portfolio(spark, args.raw, args.out, args.as_of, run_id=args.run_id)
+        result = jobs.refresh_portfolio(spark, args.raw, args.out, args.as_of, run_id=args.run_id, csv_encoding=args.csv)
     elif args.command == "clean":
-        result = jobs.clean_portfolio(spark, args.raw, args.out, run_id=args.run_id)
+        result = jobs.clean_portfolio(spark, args.raw, args.out, run_id=args.run_id, csv_encoding=args.csv)
     elif args.command == "indicators":
         result = jobs.build_indicators(spark, args.cleaned, args.out, args.as_of, k=args.top)
     elif args.command == "export-csv":

@@ -35,8 +35,8 @@ from moradia.plans import indicators, reports
 from moradia.rules import AS_OF_DEFAULT, STAGE_VIEW_NAME, TOP_K_DEFAULT
 from moradia.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 from moradia.session import new_run_dir
-from moradia.sources.csv import normalize_headers, write_csv_table
-from moradia.sources.tables import Portfolio, path_exists, read_table, table_path, write_table
+from moradia.sources.csv import normalize_headers, read_csv_table, write_csv_table
+from moradia.sources.tables import Portfolio, load_portfolio, path_exists, read_table, table_path, write_table
 
 CLEANED = "cleaned"
 INDICATORS = "indicators"
@@ -103,9 +103,20 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return tidy.select(*declared, *extra)
 
 
-def read_raw_portfolio(spark: SparkSession, folder: str) -> Portfolio:
-    """The four raw tables with tidy names and declared types; fails on a missing rule column."""
-    tables = {name: conform(read_table(spark, folder, name), schema) for name, schema in RAW_SCHEMAS.items()}
+def read_raw_portfolio(spark: SparkSession, folder: str, csv_encoding: str | None = None) -> Portfolio:
+    """The four raw tables with tidy names and declared types; fails on a missing rule column.
+
+    They are Parquet or, with ``csv_encoding``, CSV text in that encoding: a
+    file or folder ``<name>.csv``, or a folder ``<name>`` as the export writes.
+    """
+    if csv_encoding:
+        tables = {}
+        for name, schema in RAW_SCHEMAS.items():
+            path = f"{folder.rstrip('/')}/{name}"
+            path = f"{path}.csv" if path_exists(spark, f"{path}.csv") else path
+            tables[name] = read_csv_table(spark, path, schema, csv_encoding, fill_missing=False)
+    else:
+        tables = {name: conform(read_table(spark, folder, name), schema) for name, schema in RAW_SCHEMAS.items()}
     for name, columns in REQUIRED_COLUMNS.items():
         cleaning.require_columns(tables[name], name, columns)
     return Portfolio(**tables)
@@ -144,27 +155,37 @@ def _require_layer(spark: SparkSession, layer: str, run_id: str | None) -> None:
 # ---------------------------------------------------------------- cleaning
 
 
+def cleaned_tables(raw: Portfolio) -> dict[str, DataFrame]:
+    """The cleaned form of each raw table: municipalities unchanged, the others by their rules."""
+    return {
+        "municipios": raw.municipios,
+        "projetos": cleaning.clean_projects(raw.projetos),
+        "pagamentos": cleaning.clean_payments(raw.pagamentos, raw.projetos),
+        "beneficiarios": cleaning.clean_beneficiaries(raw.beneficiarios),
+    }
+
+
 def clean_portfolio(
-    spark: SparkSession, raw_folder: str, out_folder: str, run_id: str | None = None, names: Sequence[str] = AUDIT_TABLE_ORDER
+    spark: SparkSession,
+    raw_folder: str,
+    out_folder: str,
+    run_id: str | None = None,
+    names: Sequence[str] = AUDIT_TABLE_ORDER,
+    csv_encoding: str | None = None,
 ) -> DataFrame:
     """Validate and correct the raw tables ``names`` (all four by default) and write the cleaned layer.
 
     Municipalities are written unchanged, the other tables as their cleaning
     rules produce them; no row is dropped. The quality report's counts are
-    observed during those writes and written with them. Returns the quality
+    observed during those writes and written with them. The raw tables are
+    Parquet, or CSV text if ``csv_encoding`` is given. Returns the quality
     report.
     """
     run_id = run_id or uuid.uuid4().hex
-    raw = read_raw_portfolio(spark, raw_folder)
+    raw = read_raw_portfolio(spark, raw_folder, csv_encoding)
     layer = f"{out_folder.rstrip('/')}/{CLEANED}"
     _write_manifest(spark, layer, run_id, "started", None)
-    cleaned = {
-        "municipios": raw.municipios,
-        "projetos": cleaning.clean_projects(raw.projetos),
-        "pagamentos": cleaning.clean_payments(raw.pagamentos, raw.projetos),
-        "beneficiarios": cleaning.clean_beneficiaries(raw.beneficiarios),
-    }
-    cleaned = {name: df for name, df in cleaned.items() if name in names}
+    cleaned = {name: df for name, df in cleaned_tables(raw).items() if name in names}
     # The quality counts are observed while each table is written: one pass
     # over the data, counted from the write's successful tasks only.
     entries = {name: count_entries(df, name) for name, df in cleaned.items()}
@@ -190,22 +211,26 @@ def clean_portfolio(
 
 
 def csv_export(spark: SparkSession, cleaned_folder: str, out_folder: str) -> DataFrame:
-    """Write the four cleaned tables as UTF-8 CSV folders and count the rows written.
+    """Write the four tables of a complete cleaned layer as UTF-8 CSV folders and count the rows written."""
+    _require_layer(spark, cleaned_folder, None)
+    return export_tables(spark, {name: read_table(spark, cleaned_folder, name) for name in Portfolio._fields}, out_folder)
+
+
+def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_folder: str) -> DataFrame:
+    """Write each table as a UTF-8 CSV folder of its name, replacing earlier output.
 
     Returns one row per table (``tabela``, ``linhas``); each count is observed
     while the export runs, so the data is not read a second time.
     """
-    _require_layer(spark, cleaned_folder, None)
-    names = ("municipios", "projetos", "pagamentos", "beneficiarios")
 
     def export(name: str) -> int:
-        observation = Observation(f"rows_{name}")
-        df = read_table(spark, cleaned_folder, name).observe(observation, F.count(F.lit(1)).alias("rows"))
+        observation = Observation(f"rows_{name}_{uuid.uuid4().hex}")
+        df = tables[name].observe(observation, F.count(F.lit(1)).alias("rows"))
         write_csv_table(df, f"{out_folder.rstrip('/')}/{name}")
         return int(observation.get["rows"])
 
-    written = run_concurrently({name: (lambda name=name: export(name)) for name in names})
-    counts = [(name, written[name]) for name in names]
+    written = run_concurrently({name: (lambda name=name: export(name)) for name in tables})
+    counts = [(name, written[name]) for name in tables]
     schema = T.StructType([T.StructField("tabela", T.StringType()), T.StructField("linhas", T.LongType())])
     return spark.createDataFrame(counts, schema)
 
@@ -269,19 +294,21 @@ def refresh_portfolio(
     out_folder: str,
     as_of: dt.date = AS_OF_DEFAULT,
     run_id: str | None = None,
+    csv_encoding: str | None = None,
 ) -> DataFrame:
     """Cleaning then indicators, from raw tables to the consolidated report.
 
     Restartable: called again with the same ``run_id`` after a stop, a layer
     already completed by that run is kept and the rest is rebuilt, as are
-    indicators of another ``as_of``, so the result equals that of an uninterrupted run. The indicators read only the
-    cleaned layer completed by this run.
+    indicators of another ``as_of``, so the result equals that of an
+    uninterrupted run. The indicators read only the cleaned layer completed by
+    this run. With ``csv_encoding`` the raw tables are CSV text.
     """
     run_id = run_id or uuid.uuid4().hex
     out = out_folder.rstrip("/")
     cleaned_layer = f"{out}/{CLEANED}"
     if layer_run(spark, cleaned_layer) != run_id:
-        clean_portfolio(spark, raw_folder, out, run_id)
+        clean_portfolio(spark, raw_folder, out, run_id, csv_encoding=csv_encoding)
     indicator_layer = f"{out}/{INDICATORS}"
     built = _complete_manifest(spark, indicator_layer)
     if not built or (built["run_id"], built["as_of"]) != (run_id, as_of):
@@ -327,10 +354,8 @@ def clean_portfolio_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned layer of ``folder`` exported as CSV into a fresh run folder; rows per table."""
-    out = new_run_dir(spark, "csv_export")
-    clean_portfolio(spark, folder, out)
-    return csv_export(spark, f"{out}/{CLEANED}", f"{out}/csv")
+    """Tables of ``folder`` cleaned and written straight to CSV in a fresh run folder; rows per table."""
+    return export_tables(spark, cleaned_tables(read_raw_portfolio(spark, folder)), new_run_dir(spark, "csv_export"))
 
 
 def build_indicators_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,6 +371,15 @@ def refresh_portfolio_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_portfolio(spark, folder, new_run_dir(spark, "refresh_portfolio"), AS_OF_DEFAULT)
 
 
+def publish_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of ``folder`` in a catalogue database of this run; its stage view as another session reads it."""
+    location = new_run_dir(spark, "publish_catalog")
+    database = f"carteira_{location.rsplit('/', 1)[1]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    reports.publish_catalog(spark, load_portfolio(spark, folder), database)
+    return spark.newSession().table(f"{database}.{STAGE_VIEW_NAME}")
+
+
 def portfolio_sql_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL workload over the raw tables of ``folder``."""
     return portfolio_sql_reports(spark, read_raw_portfolio(spark, folder))

@@ -61,6 +61,7 @@ def read_csv_table(
     encoding: str = "UTF-8",
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = True,
+    fill_missing: bool = True,
 ) -> DataFrame:
     """Read CSV text with a header into ``schema``, matching columns by name.
 
@@ -69,7 +70,8 @@ def read_csv_table(
     bad values become null instead of failing the job. Empty text and the
     ``null_tokens`` read as null; other text keeps its case, padding and
     accents. Columns the schema does not declare pass through as text after
-    the declared ones; a declared column missing from the file is null.
+    the declared ones; a declared column missing from the file is null, or
+    absent if ``fill_missing`` is off.
 
     ``multiline`` (the default) allows line breaks inside quoted fields, as
     CSV does, and reads each file in one task; exports known to hold one
@@ -101,7 +103,7 @@ def read_csv_table(
     for field in schema.fields:
         if field.name in present:
             declared.append(_typed(text(field.name), field.dataType).alias(field.name))
-        else:
+        elif fill_missing:
             declared.append(F.lit(None).cast(field.dataType).alias(field.name))
     extra = [text(c).alias(c) for c in raw.columns if c not in set(schema.fieldNames())]
     return raw.select(*declared, *extra)
