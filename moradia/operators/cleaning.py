@@ -19,9 +19,11 @@ from moradia.functions.dates import to_date_column
 from moradia.functions.masks import cpf_is_invalid
 from moradia.operators.joins import (
     BROADCAST_ROW_LIMIT,
+    SALT,
     hot_keys,
     is_bounded,
     project_start_dates,
+    row_salt,
     salted_left_join,
 )
 from moradia.rules import (
@@ -158,13 +160,16 @@ def attach_start_dates(pagamentos: DataFrame, starts: DataFrame, hot: list | Non
     """The early-payment rule given the ``(id_projeto, dt_inicio)`` rows of the projects.
 
     With ``hot`` (a list of hot project ids) the join is salted for them and
-    for null ids; without it, it is a plain left join.
+    for null ids. ``starts`` that are repeated per salt (``repeated_per_salt``)
+    spread the payments of every project. Otherwise it is a plain left join.
     """
     if "dt_pagamento" in pagamentos.columns:
         payments = pagamentos.withColumn("dt_pagamento", to_date_column(pagamentos, "dt_pagamento"))
     else:
         payments = pagamentos
-    if hot is None:
+    if SALT in starts.columns:
+        joined = payments.withColumn(SALT, row_salt(payments)).join(starts, on=["id_projeto", SALT], how="left")
+    elif hot is None:
         joined = payments.join(starts, on="id_projeto", how="left")
     else:
         joined = salted_left_join(payments, starts, "id_projeto", hot)

@@ -11,7 +11,7 @@ skew remains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moradia.functions.dates import to_date_column
@@ -67,6 +67,9 @@ def project_start_dates(projetos: DataFrame) -> DataFrame:
 HOT_KEY_SHARE = 0.01
 # Number of tasks a hot key's rows are spread over.
 HOT_KEY_SALTS = 32
+# The same where every key is spread, which repeats the whole right side.
+EVERY_KEY_SALTS = 8
+SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
@@ -80,6 +83,16 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     return sorted(v for v in (row[0] if row else []) if v is not None)
 
 
+def repeated_per_salt(right: DataFrame, salts: int = EVERY_KEY_SALTS) -> DataFrame:
+    """Each row of ``right`` once for every salt, for a join in which any key may be hot."""
+    return right.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def row_salt(left: DataFrame, salts: int = EVERY_KEY_SALTS) -> Column:
+    """A salt from a hash of the whole row, so that a retried task salts alike."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -96,14 +109,13 @@ def salted_left_join(
     keys still match nothing, but no single task receives all rows of one key.
     Right rows with a null key are dropped (they can never match).
     """
-    salt_col = "_salt"
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+    spread = row_salt(left, salts)
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     salted_left = left.withColumn(
-        salt_col, F.when(is_hot | F.col(key).isNull(), spread).otherwise(F.lit(0))
+        SALT, F.when(is_hot | F.col(key).isNull(), spread).otherwise(F.lit(0))
     )
     repeats = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.where(F.col(key).isNotNull()).withColumn(salt_col, F.explode(repeats))
-    joined = salted_left.join(salted_right, on=[key, salt_col], how="left")
+    salted_right = right.where(F.col(key).isNotNull()).withColumn(SALT, F.explode(repeats))
+    joined = salted_left.join(salted_right, on=[key, SALT], how="left")
     right_only = [c for c in right.columns if c != key and c not in left.columns]
     return joined.select(*left.columns, *right_only)

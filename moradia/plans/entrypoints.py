@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moradia.operators import cleaning
 from moradia.operators.audit import audit_null_keys as _audit_null_keys
+from moradia.operators.audit import payment_groups
 from moradia.operators.audit import quality_report as _quality_report
+from moradia.operators.joins import project_start_dates
 from moradia.plans import indicators, reports, summaries
 from moradia.rules import AS_OF_DEFAULT, BACKFILL_DEFAULT, TOP_K_DEFAULT
-from moradia.sources.tables import read_raw, table_path
+from moradia.schemas import ATENDIMENTOS_ANTERIORES
+from moradia.sources.tables import read_raw, read_table, table_path
 
 
 class _Tables:
@@ -34,12 +37,13 @@ class _Tables:
         return self._read[name]
 
 
-def _cleaned(spark: SparkSession, folder: str):
+def _cleaned_for_audit(spark: SparkSession, folder: str, by_day: bool):
+    """The cleaned tables, with payments in groups."""
     raw = _Tables(spark, folder)
     return (
         raw.municipios,
         cleaning.clean_projects(raw.projetos),
-        cleaning.clean_payments(raw.pagamentos, raw.projetos),
+        cleaning.attach_start_dates(payment_groups(raw.pagamentos, by_day), project_start_dates(raw.projetos)),
         cleaning.clean_beneficiaries(raw.beneficiarios),
     )
 
@@ -121,12 +125,12 @@ def clean_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per key column of each cleaned table."""
-    return _audit_null_keys(*_cleaned(spark, folder))
+    return _audit_null_keys(*_cleaned_for_audit(spark, folder, by_day=False))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rule violations and key nulls of the cleaned tables."""
-    return _quality_report(*_cleaned(spark, folder))
+    return _quality_report(*_cleaned_for_audit(spark, folder, by_day=True))
 
 
 def enrich_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,3 +335,19 @@ def deficit_priority_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def programme_cost_per_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Contracted value per planned and delivered unit, per programme and dwelling type."""
     return summaries.programme_cost_per_unit(read_raw(spark, folder, "projetos"))
+
+
+def cpf_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids of people housed by different projects, in the current and the older register."""
+    older = read_table(spark, folder, "atendimentos_anteriores", ATENDIMENTOS_ANTERIORES)
+    return summaries.cpf_reuse(read_raw(spark, folder, "beneficiarios"), older)
+
+
+def paid_not_built(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects under way that received more money than their delivered dwellings account for."""
+    return summaries.paid_not_built(enrich_projects(spark, folder))
+
+
+def completion_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each programme's works finished by days since their start."""
+    return summaries.completion_curve(read_raw(spark, folder, "projetos"), AS_OF_DEFAULT)

@@ -23,6 +23,7 @@ from moradia.rules import (
     UNDERFUNDED_EXCLUDED,
     UNDERFUNDED_PERCENT,
 )
+from moradia.sources.tables import Portfolio
 
 
 def state_overview(projetos: DataFrame, municipios: DataFrame) -> DataFrame:
@@ -198,6 +199,21 @@ GROUP BY etapa
 """
 
 
+def publish_catalog(spark: SparkSession, raw: Portfolio, database: str) -> None:
+    """Load the raw tables and the paid-payments-by-stage view into ``database`` of the SQL catalogue.
+
+    Earlier tables and views of these names are replaced. Any session of the
+    catalogue can query them, and the view follows its table. How long the
+    catalogue lasts is the cluster's setting: with a Hive metastore it outlives
+    the application, else it ends with it.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, df in raw._asdict().items():
+        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    select = STAGE_VIEW_SQL.format(source=f"{database}.pagamentos", paid=PAYMENT_PAID)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{STAGE_VIEW_NAME} AS {select}")
+
+
 def publish_stage_view(spark: SparkSession, source: str, view: str = STAGE_VIEW_NAME) -> DataFrame:
     """Register ``view`` (paid payments by stage) for SQL users of the session and return its rows.
 

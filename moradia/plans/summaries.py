@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from moradia.functions.bands import declared_band, income_band
 from moradia.functions.dates import to_date_column
+from moradia.functions.masks import cpf_digits
 from moradia.functions.ratios import ratio_or_null
 from moradia.operators.joins import project_start_dates, with_municipality
 from moradia.plans import indicators, reports
-from moradia.rules import DATE_INVALID, PAYMENT_PAID, STAGE_ORDER, STATUS_COMPLETED, RiskRules
+from moradia.rules import DATE_INVALID, PAYMENT_PAID, STAGE_ORDER, STATUS_COMPLETED, STATUS_UNDER_WAY, RiskRules
 
 
 def risk_by_state(risk: DataFrame) -> DataFrame:
@@ -518,3 +519,84 @@ def programme_cost_per_unit(projetos: DataFrame) -> DataFrame:
         ratio_or_null("valor_total", "unidades_previstas").alias("valor_por_unidade_prevista"),
         ratio_or_null("valor_total", "unidades_entregues").alias("valor_por_unidade_entregue"),
     )
+
+
+def cpf_reuse(*registers: DataFrame) -> DataFrame:
+    """Tax ids under which different projects housed someone: one row per tax id and project.
+
+    ``registers`` are tables of housed people with ``cpf`` and ``id_projeto``,
+    taken together. Spellings of a tax id are compared by their digits. Rows
+    are counted per tax id and project first, so repeats never meet in a join.
+    """
+    housed = registers[0].select("cpf", "id_projeto")
+    for register in registers[1:]:
+        housed = housed.unionByName(register.select("cpf", "id_projeto"))
+    pairs = (
+        housed.select(cpf_digits(F.col("cpf")).alias("cpf"), "id_projeto")
+        .where(F.col("cpf").isNotNull() & F.col("id_projeto").isNotNull())
+        .groupBy("cpf", "id_projeto")
+        .agg(F.count(F.lit(1)).alias("registros"))
+    )
+    reused = pairs.groupBy("cpf").agg(F.count(F.lit(1)).alias("projetos")).where(F.col("projetos") > 1)
+    return pairs.join(reused, "cpf").select("cpf", "id_projeto", "projetos", "registros")
+
+
+def paid_not_built(enriched: DataFrame) -> DataFrame:
+    """Projects under way whose share of money received exceeds their share of dwellings delivered.
+
+    ``enriched`` has cleaned project rows with their municipality.
+    ``valor_descoberto`` is the money received beyond the contracted value of
+    the delivered dwellings, in exact cents; only rows where it is above zero
+    are returned. Rows without a plan, a contract or one of the figures have
+    no shares to compare and are left out.
+    """
+    total, paid = F.col("valor_total"), F.col("valor_repassado")
+    planned, delivered = F.col("unidades_previstas"), F.col("unidades_entregues")
+    # Exact cents, half up: floor(x / planned + 1/2) with whole numbers only.
+    cents = ((paid * planned - total * delivered) * 100).cast("decimal(38,0)")
+    uncovered = F.call_function("div", cents * 2 + planned, (planned * 2).cast("decimal(20,0)"))
+    return (
+        enriched.where((F.col("situacao") == STATUS_UNDER_WAY) & (total > 0) & (planned > 0) & delivered.isNotNull() & paid.isNotNull())
+        .withColumn("valor_descoberto", (uncovered.cast("decimal(20,0)") / 100).cast("decimal(18,2)"))
+        .where(F.col("valor_descoberto") > 0)
+        .select(
+            "id_projeto",
+            "nome_projeto",
+            "nome_municipio",
+            "uf",
+            "valor_total",
+            "valor_repassado",
+            (paid.cast("double") * 100 / total.cast("double")).alias("percentual_repasse"),
+            (delivered.cast("double") * 100 / planned).alias("percentual_entregue"),
+            "valor_descoberto",
+        )
+    )
+
+
+def completion_curve(projetos: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per programme and duration: the share of works finished within so many days (Kaplan-Meier estimate).
+
+    Works under way count as unfinished after the days from their start to
+    ``as_of``, so slow works still open do not flatter the curve. Works are
+    counted per programme and day first; the running figures then see one row
+    per day. Rows without the dates they need, or of negative length, are
+    left out.
+    """
+    done = F.col("situacao") == STATUS_COMPLETED
+    end = F.when(done, to_date_column(projetos, "dt_conclusao_real")).when(F.col("situacao") == STATUS_UNDER_WAY, F.lit(as_of))
+    per_day = (
+        projetos.select("programa", F.datediff(end, to_date_column(projetos, "dt_inicio")).cast("bigint").alias("dias"), done.alias("done"))
+        .where(F.col("dias") >= 0)
+        .groupBy("programa", "dias")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("done").alias("concluidas"))
+    )
+    onwards = Window.partitionBy("programa").orderBy(F.desc("dias"))
+    so_far = Window.partitionBy("programa").orderBy("dias")
+    # The product is a sum of logarithms; once all works at risk finish, it stays 0.
+    left = 1 - F.col("concluidas") / F.col("em_risco")
+    unfinished = F.when(F.min(left).over(so_far) == 0, 0.0).otherwise(F.exp(F.sum(F.log(F.when(left > 0, left))).over(so_far)))
+    return (
+        per_day.withColumn("em_risco", F.sum("n").over(onwards))
+        .where(F.col("concluidas") > 0)
+        .select("programa", "dias", "em_risco", "concluidas", (100 * (1 - unfinished)).alias("percentual_concluido"))
+    )

@@ -58,6 +58,16 @@ BENEFICIARIOS = T.StructType(
     ]
 )
 
+# An older register of people housed by projects; only some summaries read it.
+ATENDIMENTOS_ANTERIORES = T.StructType(
+    [
+        T.StructField("id_atendimento", T.LongType()),
+        T.StructField("id_projeto", T.LongType()),
+        T.StructField("cpf", T.StringType()),
+        T.StructField("dt_atendimento", T.StringType()),
+    ]
+)
+
 RAW_SCHEMAS = {
     "municipios": MUNICIPIOS,
     "projetos": PROJETOS,

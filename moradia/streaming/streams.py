@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from moradia.operators import cleaning
-from moradia.operators.joins import BROADCAST_ROW_LIMIT, is_bounded, project_start_dates
+from moradia.operators.joins import BROADCAST_ROW_LIMIT, SALT, is_bounded, project_start_dates, repeated_per_salt
 from moradia.functions.ratios import ratio_or_null
 from moradia.rules import PAYMENT_PAID
 from moradia.schemas import BENEFICIARIOS, PAGAMENTOS
@@ -24,6 +24,10 @@ from moradia.session import new_run_dir
 from moradia.sources.tables import path_exists, read_raw, remove_own_folder
 
 
+# Files of one micro-batch at most, so that a backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def table_stream_path(folder: str, name: str) -> str:
     """Source path that streams table ``name`` of ``folder``, file or dataset folder.
 
@@ -33,12 +37,9 @@ def table_stream_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{{{name}.parquet}}"
 
 
-def read_arrivals(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files arriving under ``source``, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+def read_arrivals(spark: SparkSession, source: str, schema, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream the Parquet files arriving under ``source``, oldest first, so many files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def _to_files(df: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -68,8 +69,10 @@ def stream_clean_payments(
     repeat the payment) and labelled like the batch cleaning job. The start
     dates are prepared once and kept on the executors: broadcast while they
     have at most ``broadcast_rows`` rows (no shuffle at all), otherwise
-    hash-partitioned by project id, so a micro-batch shuffles only its own
-    payments instead of the whole project table. Call ``unpersist()`` on
+    hash-partitioned, so a micro-batch shuffles only its own payments instead
+    of the whole project table. Which projects will be hot is unknown while
+    payments arrive, so each start date is kept once per salt and the payments
+    of every project, and those without one, spread over several tasks. Call ``unpersist()`` on
     ``query.start_dates`` once the query has stopped.
     """
     starts = project_start_dates(projetos)
@@ -77,7 +80,7 @@ def stream_clean_payments(
         kept = starts.persist()
         lookup = F.broadcast(kept)
     else:
-        kept = lookup = starts.repartition("id_projeto").persist()
+        kept = lookup = repeated_per_salt(starts).repartition("id_projeto", SALT).persist()
     query = _to_files(cleaning.attach_start_dates(payments, lookup), output, checkpoint, available_now)
     query.start_dates = kept
     return query
@@ -125,7 +128,8 @@ def stream_payments_by_stage(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{output.rstrip('/')}/batch_id={batch_id}"
-        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        # One file; unlike coalesce, this leaves the totals' own tasks as many as they are.
+        batch.repartition(1).write.mode("overwrite").parquet(folder)
         if folder not in written:
             written.append(folder)
         while len(written) > keep:
@@ -146,6 +150,9 @@ STAGE_TOTALS_SCHEMA = T.StructType(
 )
 
 
+_PUBLISHED_SCHEMA = "etapa string, total_pagamentos_pago long, soma_valores_pg decimal(28,2), valores long, batch_id long"
+
+
 def read_sink(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """Rows a file sink has committed to ``output``; none yet if nothing has arrived."""
     if not path_exists(spark, output):
@@ -157,7 +164,7 @@ def latest_stage_totals(spark: SparkSession, output: str) -> DataFrame:
     """The most recently published paid-payments-by-stage totals (none before the first batch)."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], STAGE_TOTALS_SCHEMA)
-    published = spark.read.parquet(output)
+    published = spark.read.schema(_PUBLISHED_SCHEMA).parquet(output)
     latest = published.agg(F.max("batch_id")).scalar()
     return published.where(F.col("batch_id") == latest).select(
         "etapa",
