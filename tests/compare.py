@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("municipios", "projetos", "pagamentos", "beneficiarios")
+TABLES = ("municipios", "projetos", "pagamentos", "beneficiarios", "atendimentos_anteriores")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from moradia.operators import cleaning
-from moradia.plans import jobs
-from moradia.schemas import PROJETOS
+from moradia.plans import jobs, reports, summaries
+from moradia.schemas import PAGAMENTOS, PROJETOS, RAW_SCHEMAS
 from moradia.sources.csv import read_csv_table, write_csv_table
-from moradia.sources.tables import read_table, write_table
+from moradia.sources.tables import Portfolio, read_table, write_table
 
 AS_OF = dt.date(2026, 5, 1)
 
@@ -120,3 +120,71 @@ def test_csv_ingest_keeps_line_breaks_inside_quoted_fields(spark, scratch):
         f.write('id_projeto,nome_projeto\n1,"Residencial\nNorte"\n2,"Vila ""Nova"""\n3, Sul \n')
     got = sorted((r.id_projeto, r.nome_projeto) for r in read_csv_table(spark, folder, PROJETOS).collect())
     assert got == [(1, "Residencial\nNorte"), (2, 'Vila "Nova"'), (3, " Sul ")]
+
+
+def write_exports(folder, encoding, projects_header="ID PROJETO, Situacao ,DT INICIO,dt_conclusao_real,valor_total,valor_repassado"):
+    """Small CSV exports, made up for the test, with untidy headers and missing values."""
+    os.makedirs(folder)
+    texts = {
+        "municipios": "UF,ID MUNICIPIO,nome_municipio\nSP,1,São Paulo\nNA,2,\n",
+        "projetos": projects_header + "\n7,Concluído,2020-01-10,2021-01-01,100.00,150.00\n8,Em execução,2020-02-30,2021-01-01,100.00,null\n",
+        "pagamentos": "id_pagamento,id_projeto,dt_pagamento,status_pagamento\n1,7,2020-01-09,Pago\n2,7,2020-01-10,\n,9,,Pago\n",
+        "beneficiarios": "id_beneficiario,id_projeto,cpf,renda_mensal,faixa_renda\n1,7,123.456.789-00,1000.00,\"Faixa\n1\"\n2,N/A,123,,Faixa 2\n",
+    }
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.csv", "w", encoding=encoding, newline="") as file:
+            file.write(text)
+
+
+def test_csv_exports_are_cleaned(spark, scratch):
+    write_exports(f"{scratch}/raw", "latin-1")
+    report = {tuple(r)[:3]: r["quantidade"] for r in jobs.clean_portfolio(spark, f"{scratch}/raw", scratch, csv_encoding="latin1").collect()}
+    assert len(report) == 20
+    found = {key[0] + "." + key[2]: n for key, n in report.items() if n}
+    assert found == {
+        "projetos.flag_inconsistencia": 1,
+        "projetos.flag_inconsistencia_valor": 1,
+        "beneficiarios.flag_cpf_invalido": 1,
+        "beneficiarios.flag_faixa_renda_inconsistente": 2,
+        "pagamentos.flag_data_invalida": 1,
+        "municipios.nome_municipio": 1,
+        "municipios.uf": 1,
+        "beneficiarios.id_projeto": 1,
+        "beneficiarios.renda_mensal": 1,
+        "pagamentos.id_pagamento": 1,
+        "pagamentos.dt_pagamento": 1,
+        "pagamentos.status_pagamento": 1,
+    }
+    names = {r["nome_municipio"] for r in read_table(spark, f"{scratch}/cleaned", "municipios").collect()}
+    assert names == {"São Paulo", None}
+
+
+def test_csv_export_without_a_rule_column_fails_early(spark, scratch):
+    write_exports(f"{scratch}/raw", "utf-8", "id_projeto,situacao,dt_inicio,other,valor_total,valor_repassado")
+    with pytest.raises(ValueError, match="dt_conclusao_real"):
+        jobs.clean_portfolio(spark, f"{scratch}/raw", scratch, csv_encoding="UTF-8")
+
+
+def test_catalogue_view_follows_its_table_in_other_sessions(spark, scratch):
+    payments = [(1, 7, "Entrega", Decimal("10.00"), None, "Pago"), (2, 7, "Entrega", Decimal("30.00"), None, "Pendente")]
+    payments = spark.createDataFrame(payments, PAGAMENTOS)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+    database = f"catalogue_{os.path.basename(scratch).replace('-', '_')}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
+    view = f"{database}.vw_pagamentos_por_etapa"
+    for _ in range(2):
+        # The second time replaces all of the first.
+        reports.publish_catalog(spark, Portfolio(**(empty | {"pagamentos": payments})), database)
+        assert rows(spark.newSession().table(view)) == [("Entrega", 1, Decimal("10.00"), 10.0)]
+    payments.write.mode("append").saveAsTable(f"{database}.pagamentos")
+    assert rows(spark.newSession().table(view)) == [("Entrega", 2, Decimal("20.00"), 10.0)]
+    payments.where("id_pagamento = 2").write.mode("overwrite").saveAsTable(f"{database}.pagamentos")
+    assert rows(spark.newSession().table(view)) == []
+
+
+def test_tax_ids_housed_by_different_projects(spark):
+    # Made-up numbers; none is a valid tax id.
+    current = [("012.345.678-00", 1), ("01234567800", 1), ("111.111.111-11", 1), ("999.888.777-00", 5), ("1234", 1), (None, 1)]
+    older = [("０１２ 345 678 00", 2), ("111.111.111-11", 2), ("999.888.777-00", None), ("1234", 2), ("", 3), (None, 2)]
+    registers = [spark.createDataFrame(r, "cpf string, id_projeto long") for r in (current, older)]
+    assert rows(summaries.cpf_reuse(*registers)) == [("01234567800", 1, 2, 2), ("01234567800", 2, 2, 1)]

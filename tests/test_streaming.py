@@ -82,3 +82,21 @@ def test_streams_over_an_empty_landing_folder_give_no_rows(spark, sf0001, scratc
     totals = streams.latest_stage_totals(spark, f"{scratch}/b")
     assert totals.count() == 0
     assert totals.columns == reports.payments_by_stage(read_table(spark, sf0001, "pagamentos")).columns
+
+
+def test_payments_of_one_project_reach_several_tasks(spark, sf0001, scratch, request):
+    # Small tables would be broadcast, and small partitions merged.
+    for name, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.coalescePartitions.enabled", "false")):
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda name=name, before=before: spark.conf.set(name, before))
+    pagamentos = read_table(spark, sf0001, "pagamentos").where("id_projeto = 17 OR id_projeto IS NULL")
+    projetos = read_table(spark, sf0001, "projetos")
+    pagamentos.write.parquet(f"{scratch}/landing")
+    payments = streams.read_arrivals(spark, f"{scratch}/landing", PAGAMENTOS)
+    query = streams.stream_clean_payments(spark, payments, projetos, f"{scratch}/out", f"{scratch}/ckpt", broadcast_rows=0)
+    query.awaitTermination()
+    query.start_dates.unpersist()
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.where("id_projeto = 17").select(F.input_file_name()).distinct().count() > 1
+    assert rows(written) == rows(cleaning.clean_payments(pagamentos, projetos))
