@@ -1,6 +1,8 @@
 """The corpus pipeline: from raw documents to padded training batches.
 
-Each stage takes the documents that the one before it kept. ``run`` writes every
+Each stage takes the documents that the one before it kept. A stage decides by
+``doc_id``, so documents without one go at the first stage, and rows that repeat
+a ``doc_id`` are one document from the exact duplicates on. ``run`` writes every
 stage's result to the shared folder and reads it back, so a lost executor or a
 failed stage never costs the stages before it.
 """
@@ -25,8 +27,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
-    return _kept(docs, exact_duplicates(docs).where("kept"))
+    """One document of each group with the same text, in one row."""
+    return _kept(docs, exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
 
 
 def unlike_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

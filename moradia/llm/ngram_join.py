@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,9 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     similarity of ``percent`` or more. ``component_id`` is the smallest
     ``doc_id`` reachable by links, the document itself included. A null or
     empty text has no shingles and no links; a text shorter than ``words``
-    has its whole word sequence as its only shingle.
+    has its whole word sequence as its only shingle. Documents without
+    ``doc_id`` link with nothing and have no component; repeated rows each get
+    their row.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "ngram-join")
@@ -123,10 +126,11 @@ def _set_reader(words: int, percent: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             shingles, bounds = shingle_sets(piece.column("text"), words)
-            ids = piece.column("doc_id").to_numpy(zero_copy_only=False)
+            known = pc.is_valid(piece.column("doc_id")).to_numpy(zero_copy_only=False)
+            ids = pc.fill_null(piece.column("doc_id"), 0).to_numpy()
             counts = np.diff(bounds)
             names, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for i in np.flatnonzero(counts):
+            for i in np.flatnonzero(known & (counts > 0)):
                 own, n = shingles[bounds[i] : bounds[i + 1]], int(counts[i])
                 size_class = 1 << n.bit_length()
                 classes = [size_class, 2 * size_class] if n * 100 // percent >= size_class else [size_class]
@@ -142,7 +146,7 @@ def _set_reader(words: int, percent: int):
             first = np.lexsort((names[~again], owners[~again]))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ids),
+                    piece.column("doc_id"),
                     pa.array(counts),
                     pa.array(_sums(mix(shingles), bounds)),
                     pa.array(_sums(mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)), bounds)),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moradia.llm.components import connected_components
 from moradia.session import new_run_dir
 
-_MARKS = r"^(?:[ \t]*>)+"
+# Without a repeated group, which Java matches by recursion: long runs of marks would overflow its stack.
+_MARKS = r"^[ \t>]*>"
 
 
 def with_passages(messages: DataFrame) -> DataFrame:

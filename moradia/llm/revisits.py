@@ -60,7 +60,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     full = (F.col("kind") == "response") & F.col("address").isNotNull() & F.col("captured_at").isNotNull()
     response = F.when(full, F.struct("captured_at", "record_id", "headers", "digest"))
     # Rows without an address or time match nothing; they are spread by their id.
-    span = F.coalesce(F.floor(F.unix_timestamp("captured_at") / SPAN_SECONDS), F.col("record_id"))
+    span = F.coalesce(F.floor(F.unix_timestamp("captured_at") / SPAN_SECONDS), F.col("record_id"), F.lit(0))
     read = read.withColumn("response", response).withColumn("span", span)
     key = F.coalesce("address", F.lit(""))
     read = read.withColumn("address_key", key)

@@ -41,18 +41,20 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     ``label``; other columns are not read. Two vectors link when their labels
     and lengths are equal and their cosine, in double precision, is ``cosine``
     or more. Vectors without a label, and those that are null, empty, zero or
-    hold a null or non-finite number, have no links. ``n_links`` counts the
+    hold a null or non-finite number, have no links, nor have vectors without
+    ``vec_id``, which are not kept either. ``n_links`` counts the
     other vectors linked directly, ``component_id`` is the smallest ``vec_id``
     reachable by links, and ``kept`` marks the vector with that id.
 
     Equal vectors are compared once and counted with their number of copies.
+    Repeated rows are copies too, and each gets its row.
     """
     spark = embeddings.sparkSession
     folder = new_run_dir(spark, "vector-join")
     vectors = embeddings.select(
         F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>").alias("embedding")
     )
-    usable = vectors.where("label is not null and size(embedding) > 0")
+    usable = vectors.where("vec_id is not null and label is not null and size(embedding) > 0")
     width = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
     usable.mapInArrow(_reader(principal_directions(usable), width), _READ).write.parquet(f"{folder}/read")
     read = spark.read.parquet(f"{folder}/read")
@@ -80,13 +82,13 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
         .join(components.withColumnRenamed("node", "first"), "first", "left")
         .select("label", "key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     )
-    linked = read.join(groups, ["label", "key"]).select("vec_id", "n_links", "component_id")
+    linked = read.join(groups, ["label", "key"]).groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return vectors.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
     )
 
 
