@@ -351,3 +351,13 @@ def paid_not_built(spark: SparkSession, folder: str) -> DataFrame:
 def completion_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each programme's works finished by days since their start."""
     return summaries.completion_curve(read_raw(spark, folder, "projetos"), AS_OF_DEFAULT)
+
+
+def portfolio_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio totals by state, programme, modality and status with all subtotals."""
+    return summaries.portfolio_cube(enrich_projects(spark, folder))
+
+
+def works_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Works started, finished and under way per state and month."""
+    return summaries.works_timeline(enrich_projects(spark, folder), AS_OF_DEFAULT)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -600,3 +601,58 @@ def completion_curve(projetos: DataFrame, as_of: dt.date) -> DataFrame:
         .where(F.col("concluidas") > 0)
         .select("programa", "dias", "em_risco", "concluidas", (100 * (1 - unfinished)).alias("percentual_concluido"))
     )
+
+
+CUBE_COLUMNS = ("uf", "programa", "modalidade", "situacao")
+
+
+def portfolio_cube(enriched: DataFrame) -> DataFrame:
+    """Totals by state, programme, modality and status, and for every subset of these columns.
+
+    ``nivel`` tells the subsets apart: it adds 8, 4, 2 and 1 for each column,
+    in that order, that is summed over. Projects are totalled by all four
+    columns first, so that only those few totals are repeated for the subsets.
+    """
+    sums = ("unidades_previstas", "unidades_entregues", "valor_total", "valor_repassado")
+    types = ("bigint", "bigint", "decimal(28,2)", "decimal(28,2)")
+    finest = enriched.groupBy(*CUBE_COLUMNS).agg(F.count(F.lit(1)).alias("projetos"), *(F.sum(c).alias(c) for c in sums))
+    return finest.cube(*CUBE_COLUMNS).agg(
+        F.grouping_id().cast("bigint").alias("nivel"),
+        F.sum("projetos").alias("projetos"),
+        *(F.sum(c).cast(t).alias(c) for c, t in zip(sums, types)),
+    )
+
+
+def works_timeline(enriched: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per state and month: works started and finished, and works under way at its end with their value.
+
+    Covers every month from the first start to the last full one before
+    ``as_of``. Works under way, and completed ones that ended no earlier than
+    they began, are counted per state and month first; the running totals then
+    see one row per month.
+    """
+    done = F.col("situacao") == STATUS_COMPLETED
+    works = enriched.where(
+        F.col("dt_inicio").isNotNull() & ((F.col("situacao") == STATUS_UNDER_WAY) | (done & (F.col("dt_conclusao_real") >= F.col("dt_inicio"))))
+    )
+    value = F.coalesce("valor_total", F.lit(Decimal(0)).cast("decimal(18,2)"))
+    started = F.struct(F.trunc("dt_inicio", "month").alias("mes"), F.lit(1).alias("i"), F.lit(0).alias("c"), value.cast("decimal(19,2)").alias("v"))
+    ended = F.struct(F.trunc("dt_conclusao_real", "month").alias("mes"), F.lit(0).alias("i"), F.lit(1).alias("c"), (-value).cast("decimal(19,2)").alias("v"))
+    changes = works.select("uf", F.inline(F.when(done, F.array(started, ended)).otherwise(F.array(started))))
+    monthly = changes.groupBy("uf", "mes").agg(F.sum("i").alias("i"), F.sum("c").alias("c"), F.sum("v").cast("decimal(28,2)").alias("v"))
+    first = changes.agg(F.min("mes")).scalar()
+    last = F.add_months(F.trunc(F.lit(as_of), "month"), -1)
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    quiet = monthly.select("uf").distinct().select(
+        "uf", F.explode(months).alias("mes"), F.lit(0).alias("i"), F.lit(0).alias("c"), F.lit(Decimal(0)).cast("decimal(28,2)").alias("v")
+    )
+    every = monthly.where(F.col("mes") <= last).union(quiet).groupBy("uf", "mes").agg(*(F.sum(x).alias(x) for x in "icv"))
+    so_far = Window.partitionBy("uf").orderBy("mes")
+    return every.select(
+        "uf",
+        "mes",
+        F.col("i").alias("iniciadas"),
+        F.col("c").alias("concluidas"),
+        F.sum(F.col("i") - F.col("c")).over(so_far).alias("em_obra"),
+        F.sum("v").over(so_far).cast("decimal(28,2)").alias("valor_em_obra"),
+    )

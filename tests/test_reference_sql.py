@@ -2,7 +2,7 @@
 
 import pytest
 
-from moradia.plans import entrypoints, jobs, reference_sql, reference_sql_names
+from moradia.plans import entrypoints, jobs, keys, labels, reference_sql, reference_sql_names
 from moradia.streaming import streams
 from tests.compare import diff_rows, duckdb_rows
 
@@ -12,6 +12,8 @@ JOBS = {
     "csv_export": (jobs.csv_export_job, "csv_export"),
     "build_indicators": (jobs.build_indicators_job, "consolidated_report"),
     "refresh_portfolio": (jobs.refresh_portfolio_job, "consolidated_report"),
+    "enforce_keys": (keys.enforce_keys_job, "enforce_keys"),
+    "standardize_labels": (labels.standardize_labels_job, "standardize_labels"),
     "stream_clean_payments": (streams.stream_clean_payments_job, "clean_payments"),
     "stream_payments_by_stage": (streams.stream_payments_by_stage_job, "payments_by_stage"),
     "stream_beneficiary_checks": (streams.stream_beneficiary_checks_job, "clean_beneficiaries"),
@@ -37,6 +39,11 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     check(spark, odd, getattr(entrypoints, name), name)
 
 
+@pytest.mark.parametrize("name", ["enforce_keys", "standardize_labels"])
+def test_key_and_label_jobs_match_reference_sql_on_odd_rows(spark, odd, name):
+    check(spark, odd, *JOBS[name])
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_writing_job_matches_reference_sql(spark, sf0001, name):
     job, sql_name = JOBS[name]
