@@ -4,32 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moradia.llm.text import word_count
+from moradia.llm.topics import nearest_topic, topic_centres, word_vector, word_weights
 from moradia.session import new_run_dir
 
 DIMENSIONS = ("source", "lang", "topic")
 # Values with a smaller share of the tokens are one value together, so that the
 # table that is raked stays small however many sources there are.
 LEAST_SHARE = 0.001
-# Words by which a text belongs to a topic; the first topic that fits counts.
-TOPIC_CUES = {"licence": ("icense", "opyright"), "web": ("http://", "https://", "www."), "contact": ("@",)}
 ROUNDS = 500
 
 
-def topic_of(text: Column) -> Column:
-    """The topic of a text by TOPIC_CUES, or 'general'."""
-    topic = F.lit("general")
-    for name, cues in reversed(TOPIC_CUES.items()):
-        fits = F.lit(False)
-        for cue in cues:
-            fits = fits | F.contains(text, F.lit(cue))
-        topic = F.when(fits, F.lit(name)).otherwise(topic)
-    return topic
-
-
 def target_shares(tokens: pd.Series, exponent: float) -> pd.Series:
     """Shares in proportion to the present ones raised to ``exponent``: below 1, small values gain."""
     raised = (tokens / max(tokens.sum(), 1)) ** exponent
@@ -66,25 +54,28 @@ def mix_sources(
 ) -> DataFrame:
     """One row per document: ``doc_id``, its source, lang and topic, ``n_tokens``, ``probability`` and ``sampled``.
 
-    ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``; other
-    columns are not read. ``targets`` gives shares of tokens by dimension and
+    ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``, and may have
+    ``topic``; other columns are not read. Without a ``topic``, texts with
+    similar words are one topic, named by a number. ``targets`` gives shares of tokens by dimension and
     value; for dimensions without targets the present shares are evened out by
     ``exponent``. About ``keep`` of all tokens are sampled. Null values are the
     value '(none)' and values rarer than LEAST_SHARE are '(other)'. Whether a
     document is sampled depends on its id and ``seed`` alone, so repeated rows
     and reruns agree. Texts without words are sampled at the rate of their cell.
     """
-    described = documents.select(
-        F.col("doc_id").cast("long"),
-        *(F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in ("source", "lang")),
-        F.coalesce(topic_of(F.col("text").cast("string")), F.lit("general")).alias("topic"),
-        word_count(F.col("text")).alias("n_tokens"),
-    )
-    # The texts are read once for the tokens of every combination, and once to sample.
     spark = documents.sparkSession
     path = new_run_dir(spark, "source-mixing")
-    described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).write.parquet(path)
-    combinations = spark.read.schema("source string, lang string, topic string, tokens long").parquet(path)
+    named = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in DIMENSIONS if c in documents.columns]
+    columns = [F.col("doc_id").cast("long"), *named, word_count(F.col("text")).alias("n_tokens")]
+    if "topic" not in documents.columns:
+        columns.append(word_vector(F.col("text"), word_weights(documents)).alias("vector"))
+    # Written once, as every later step needs these columns but not the texts.
+    documents.select(*columns).write.parquet(f"{path}/documents")
+    described = spark.read.parquet(f"{path}/documents")
+    if "topic" not in documents.columns:
+        described = described.withColumn("topic", nearest_topic(F.col("vector"), topic_centres(described))).drop("vector")
+    described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).write.parquet(f"{path}/combinations")
+    combinations = spark.read.schema("source string, lang string, topic string, tokens long").parquet(f"{path}/combinations")
     total = combinations.agg(F.sum("tokens")).first()[0] or 0
     pooled = {}
     for name in DIMENSIONS:
@@ -94,7 +85,8 @@ def mix_sources(
     described = described.withColumns(pooled)
     cells = combinations.withColumns(pooled).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
     goals = {}
-    for name in DIMENSIONS:
+    # Topics mostly lie within one language. Where their shares contradict each other, the later ones hold.
+    for name in reversed(DIMENSIONS):
         present = cells.groupby(name)["tokens"].sum().astype(float)
         given = pd.Series((targets or {}).get(name, {}), dtype=float).reindex(present.index).fillna(0)
         goals[name] = given / given.sum() if given.sum() else target_shares(present, exponent)

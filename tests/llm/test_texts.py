@@ -100,6 +100,18 @@ def test_mixing_evens_out_sources(spark):
     assert mix_sources(documents.limit(0)).collect() == []
 
 
+def test_topics_follow_the_words_of_a_text(spark):
+    # Made-up texts on two subjects, with nothing else to tell them apart.
+    subjects = ["star planet orbit moon comet galaxy telescope".split(), "flour butter oven sugar dough yeast recipe".split()]
+    rng = random.Random(4)
+    rows = [(i, " ".join(["the", "of", *rng.choices(subjects[i % 2], k=12)]), "s", "en") for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    topics = [{r.topic for r in mix_sources(documents).collect() if r.doc_id % 2 == k} for k in (0, 1)]
+    assert topics[0] and topics[1] and not topics[0] & topics[1]
+    given = mix_sources(documents.withColumn("topic", F.when(F.col("doc_id") < 100, "old")), {"topic": {"old": 1.0}}, keep=0.1)
+    assert {r.topic for r in given.where("sampled").collect()} == {"old"} and given.where("topic = '(none)'").count() == 300
+
+
 def test_addresses_have_one_spelling(spark):
     urls = ["HTTP://www.Ex.org:80/a/?b=2&a=1#x", "https://ex.org/a?a=1&b=2", "ex.org/A", None]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, u string").orderBy("i").select(canonical_url(F.col("u"))).collect()
