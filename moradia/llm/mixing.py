@@ -12,16 +12,27 @@ from moradia.llm.topics import nearest_topic, topic_centres, word_vector, word_w
 from moradia.session import new_run_dir
 
 DIMENSIONS = ("source", "lang", "topic")
-# Values with a smaller share of the tokens are one value together, so that the
-# table that is raked stays small however many sources there are.
-LEAST_SHARE = 0.001
+# Up to this many combinations of values are raked in memory; more are raked by Spark, with the same result.
+COMBINATIONS_IN_MEMORY = 100_000
 ROUNDS = 500
 
 
-def target_shares(tokens: pd.Series, exponent: float) -> pd.Series:
-    """Shares in proportion to the present ones raised to ``exponent``: below 1, small values gain."""
-    raised = (tokens / max(tokens.sum(), 1)) ** exponent
-    return raised / max(raised.sum(), 1e-300)
+def target_shares(cells: DataFrame, name: str, given: dict[str, float], exponent: float) -> DataFrame:
+    """The share of tokens that each value of the dimension ``name`` shall have, as ``name`` and ``goal``.
+
+    These are the ``given`` ones, with 0 for all other values. If none of them
+    occurs, they are the present ones raised to ``exponent``: below 1, small
+    values gain.
+    """
+    present = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("goal"))
+    if given:
+        table = cells.sparkSession.createDataFrame([(value, float(share)) for value, share in given.items()], f"{name} string, goal double")
+        shares = present.select(name).join(table, name, "left").fillna(0.0, ["goal"])
+        total = shares.agg(F.sum("goal")).first()[0]
+        if total:
+            return shares.withColumn("goal", F.col("goal") / total)
+    raised = present.withColumn("goal", F.pow("goal", F.lit(exponent)))
+    return raised.withColumn("goal", F.col("goal") / ((raised.agg(F.sum("goal")).first()[0]) or 1.0))
 
 
 def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], keep: float) -> np.ndarray:
@@ -45,6 +56,29 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], keep: float) -> np.
     return np.divide(wanted, have, out=np.full(len(have), keep), where=have > 0)
 
 
+def rake_by_joins(cells: DataFrame, targets: dict[str, DataFrame], keep: float) -> DataFrame:
+    """``cells`` with their ``probability`` as ``rake`` finds it, by one aggregate and join for each dimension and round.
+
+    Each step is written to the shared folder, so that the next one starts from its result.
+    """
+    spark, path = cells.sparkSession, new_run_dir(cells.sparkSession, "raking")
+    total = (cells.agg(F.sum("tokens")).first()[0] or 0) * keep
+    wanted = cells.withColumn("wanted", F.col("tokens") * F.lit(float(keep)))
+    for number in range(ROUNDS):
+        wanted = wanted.withColumn("before", F.col("wanted"))
+        for name, goals in targets.items():
+            sums = wanted.groupBy(name).agg(F.sum("wanted").alias("sum")).join(goals, name)
+            factor = F.when(F.col("sum") > 0, F.col("goal") * total / F.col("sum")).otherwise(0.0)
+            scaled = wanted.join(sums.select(name, factor.alias("factor")), name)
+            scaled = scaled.withColumn("wanted", F.least(F.col("wanted") * F.col("factor"), F.col("tokens").cast("double")))
+            scaled.drop("factor").write.parquet(f"{path}/{number}-{name}")
+            wanted = spark.read.parquet(f"{path}/{number}-{name}")
+        if (wanted.agg(F.max(F.abs(F.col("wanted") - F.col("before")))).first()[0] or 0) <= 1e-9 * total:
+            break
+        wanted = wanted.drop("before")
+    return wanted.select(*cells.columns, F.when(F.col("tokens") > 0, F.col("wanted") / F.col("tokens")).otherwise(float(keep)).alias("probability"))
+
+
 def mix_sources(
     documents: DataFrame,
     targets: dict[str, dict[str, float]] | None = None,
@@ -59,7 +93,7 @@ def mix_sources(
     similar words are one topic, named by a number. ``targets`` gives shares of tokens by dimension and
     value; for dimensions without targets the present shares are evened out by
     ``exponent``. About ``keep`` of all tokens are sampled. Null values are the
-    value '(none)' and values rarer than LEAST_SHARE are '(other)'. Whether a
+    value '(none)'; every value has its own share, however rare. Whether a
     document is sampled depends on its id and ``seed`` alone, so repeated rows
     and reruns agree. Texts without words are sampled at the rate of their cell.
     """
@@ -76,25 +110,16 @@ def mix_sources(
         described = described.withColumn("topic", nearest_topic(F.col("vector"), topic_centres(described))).drop("vector")
     described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).write.parquet(f"{path}/combinations")
     combinations = spark.read.schema("source string, lang string, topic string, tokens long").parquet(f"{path}/combinations")
-    total = combinations.agg(F.sum("tokens")).first()[0] or 0
-    pooled = {}
-    for name in DIMENSIONS:
-        sums = combinations.groupBy(name).agg(F.sum("tokens").alias("t")).where(F.col("t") >= LEAST_SHARE * total)
-        values = [row[0] for row in sums.collect()]  # at most 1 / LEAST_SHARE
-        pooled[name] = F.when(F.col(name).isin(values), F.col(name)).otherwise("(other)")
-    described = described.withColumns(pooled)
-    cells = combinations.withColumns(pooled).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
-    goals = {}
     # Topics mostly lie within one language. Where their shares contradict each other, the later ones hold.
-    for name in reversed(DIMENSIONS):
-        present = cells.groupby(name)["tokens"].sum().astype(float)
-        given = pd.Series((targets or {}).get(name, {}), dtype=float).reindex(present.index).fillna(0)
-        goals[name] = given / given.sum() if given.sum() else target_shares(present, exponent)
-    cells["probability"] = rake(cells, goals, keep)
-    rates = spark.createDataFrame(
-        [tuple(row) for row in cells[[*DIMENSIONS, "probability"]].itertuples(index=False)], "source string, lang string, topic string, probability double"
-    )
+    goals = {name: target_shares(combinations, name, (targets or {}).get(name, {}), exponent) for name in reversed(DIMENSIONS)}
+    if combinations.count() <= COMBINATIONS_IN_MEMORY:
+        cells = combinations.toPandas()
+        cells["probability"] = rake(cells, {name: goal.toPandas().set_index(name)["goal"] for name, goal in goals.items()}, keep)
+        rows = [tuple(row) for row in cells[[*DIMENSIONS, "probability"]].itertuples(index=False)]
+        rates = F.broadcast(spark.createDataFrame(rows, "source string, lang string, topic string, probability double"))
+    else:
+        rates = rake_by_joins(combinations, goals, keep).drop("tokens")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return described.join(F.broadcast(rates), list(DIMENSIONS)).select(
+    return described.join(rates, list(DIMENSIONS)).select(
         "doc_id", *DIMENSIONS, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled")
     )

@@ -6,8 +6,10 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from moradia.llm import mixing
 from moradia.llm.mixing import mix_sources, rake
 from moradia.llm.packing import bucket_lengths, pack
 from moradia.llm.personal_data import anchors, find_personal_data, luhn, personal_spans
@@ -100,6 +102,16 @@ def test_mixing_evens_out_sources(spark):
     assert mix_sources(documents.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("in_memory", [100_000, 0])
+def test_rare_sources_meet_their_targets(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(mixing, "COMBINATIONS_IN_MEMORY", in_memory)
+    rows = [(i, "a b c d", "big" if i >= 3 else f"rare{i}", "en", "t") for i in range(6000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    found = mix_sources(documents, {"source": {"big": 0.999, "rare0": 0.001}}, keep=0.5).where("doc_id < 4").collect()
+    rates = {r.source: r.probability for r in found}
+    assert rates["rare0"] == 1 and rates["rare1"] == rates["rare2"] == 0 and abs(rates["big"] - 0.5) < 0.001
+
+
 def test_topics_follow_the_words_of_a_text(spark):
     # Made-up texts on two subjects, with nothing else to tell them apart.
     subjects = ["star planet orbit moon comet galaxy telescope".split(), "flour butter oven sugar dough yeast recipe".split()]
