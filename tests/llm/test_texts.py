@@ -164,6 +164,26 @@ def test_quotes_become_replies(spark):
     ]
 
 
+def replies(spark, rows):
+    table = spark.createDataFrame([(i, "c", i, "u", text) for i, text in rows], "message_id long, channel string, sent long, role string, text string")
+    return {r.message_id: r.reply_to for r in link_quotes(table).collect()}
+
+
+def test_trimmed_and_interleaved_quotes_become_replies(spark):
+    # Made-up messages.
+    first = "The train leaves at nine.\nBring a coat.\n\nWe meet at\nthe old gate."
+    rows = [(1, first), (2, "Something else."), (3, "> Bring a coat.\nI will."), (4, "> we meet at the old gate.\nWhere?")]
+    rows += [(5, "> The train leaves at nine.\nEarly!\n> We meet at the old\n> gate.\nFine.")]
+    assert replies(spark, rows) == {1: None, 2: None, 3: 1, 4: 1, 5: 1}
+
+
+def test_repeated_short_turns_are_told_apart(spark):
+    # Made-up messages: 'ok' is written three times, and the last reply quotes the second one with its question.
+    rows = [(1, "Tea?"), (2, "> Tea?\nok"), (3, "Cake?"), (4, "> Cake?\nok"), (5, "> ok\nGood."), (6, "Jam?"), (7, "> Jam?\nok")]
+    rows += [(8, ">> Cake?\n> ok\nGreat.")]
+    assert replies(spark, rows) == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: None, 7: 6, 8: 4}
+
+
 def test_chain_marginals_equal_enumeration():
     from itertools import product
 
