@@ -27,6 +27,13 @@ SCHEMES = ("http://", "https://", "ftp://")
 # Words that announce an account or identity number; upper case as written.
 ACCOUNT_CUES = ("Account", "account", "ACCOUNT", "SSN", "Passport", "passport", "CPF", "Konto", "konto", "cuenta", "compte")
 IBAN_CUES = ("IBAN", "iban", "Iban")
+# Characters of an IBAN by country.
+_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 "
+    "GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19 MR27 MT31 "
+    "MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+)
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in _LENGTHS.split()}
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
@@ -61,6 +68,19 @@ def iban_valid(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the IBAN at ``start`` ends, if there is one: at ``end`` or at a space before it.
+
+    Words in capitals after a number look like part of it. The length that the
+    country uses is tried first, then all others from the longest on.
+    """
+    ends = [end, *(i for i in range(end - 1, start, -1) if text[i] == " ")]
+    values = [(i, text[start:i].replace(" ", "")) for i in ends]
+    usual = IBAN_LENGTHS.get(text[start : start + 2])
+    values.sort(key=lambda reading: len(reading[1]) != usual)
+    return next((i for i, value in values if len(value) >= 15 and iban_valid(value)), None)
+
+
 def valid_ip(value: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in value.split("."))
 
@@ -108,8 +128,8 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[in
             if m := _URL.match(text, start):
                 spans.append((4, *m.span()))
         elif kind == "iban":
-            if (m := _IBAN.match(text, last + 1)) and iban_valid(m[1].replace(" ", "")):
-                spans.append((5, *m.span(1)))
+            if (m := _IBAN.match(text, last + 1)) and (end := iban_end(text, *m.span(1))):
+                spans.append((5, m.start(1), end))
         elif m := _ACCOUNT.match(text, last + 1):
             spans.append((6, *m.span(1)))
     return sorted(set(spans))

@@ -54,6 +54,14 @@ def test_personal_data_rows(spark):
     assert (rows[3].n_url, rows[3].n_iban) == (1, 1)
 
 
+def test_ibans_end_before_words_in_capitals():
+    # Example numbers from the standard's documentation, not real accounts.
+    for number in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"):
+        for after in ("", " BIC COBADEFFXXX", " A B C", " Bank", ", BIC X"):
+            text = f"IBAN {number}{after}"
+            assert [text[a:b] for kind, a, b in personal_spans(text, anchors()) if kind == 5] == [number], text
+
+
 def test_bucket_lengths_pad_least():
     from itertools import combinations
 
