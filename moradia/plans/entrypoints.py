@@ -11,12 +11,13 @@ do so under a fresh folder of the shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moradia.operators import cleaning
 from moradia.operators.audit import audit_null_keys as _audit_null_keys
 from moradia.operators.audit import payment_groups
 from moradia.operators.audit import quality_report as _quality_report
-from moradia.operators.joins import project_start_dates
+from moradia.operators.joins import is_bounded, project_start_dates
 from moradia.plans import indicators, reports, summaries
 from moradia.rules import AS_OF_DEFAULT, BACKFILL_DEFAULT, TOP_K_DEFAULT
 from moradia.schemas import ATENDIMENTOS_ANTERIORES
@@ -38,12 +39,17 @@ class _Tables:
 
 
 def _cleaned_for_audit(spark: SparkSession, folder: str, by_day: bool):
-    """The cleaned tables, with payments in groups."""
+    """The cleaned tables; payments come in groups if they must be shuffled to their projects."""
     raw = _Tables(spark, folder)
+    starts = project_start_dates(raw.projetos)
+    if is_bounded(starts):
+        payments = cleaning.attach_start_dates(raw.pagamentos, F.broadcast(starts))
+    else:
+        payments = cleaning.attach_start_dates(payment_groups(raw.pagamentos, by_day), starts)
     return (
         raw.municipios,
         cleaning.clean_projects(raw.projetos),
-        cleaning.attach_start_dates(payment_groups(raw.pagamentos, by_day), project_start_dates(raw.projetos)),
+        payments,
         cleaning.clean_beneficiaries(raw.beneficiarios),
     )
 

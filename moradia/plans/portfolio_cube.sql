@@ -5,3 +5,4 @@ SELECT uf, programa, modalidade, situacao, GROUPING(uf, programa, modalidade, si
        SUM(CASE WHEN valor_repassado > valor_total THEN valor_total ELSE valor_repassado END)::DECIMAL(28,2) AS valor_repassado
 FROM projetos LEFT JOIN municipios USING (id_municipio)
 GROUP BY CUBE (uf, programa, modalidade, situacao)
+HAVING COUNT(*) > 0

@@ -87,6 +87,16 @@ def test_hot_projects_are_spread_when_projects_are_not_broadcast(spark, sf001, s
                 spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize("name", ["audit_null_keys", "quality_report"])
+def test_audits_shuffle_payments_only_if_start_dates_are_many(spark, sf0001, monkeypatch, name):
+    assert "hashpartitioning" not in plan(getattr(entrypoints, name)(spark, sf0001))
+    few = sorted(map(tuple, getattr(entrypoints, name)(spark, sf0001).collect()))
+    monkeypatch.setattr(entrypoints, "is_bounded", lambda df: False)
+    many = getattr(entrypoints, name)(spark, sf0001)
+    assert "hashpartitioning(id_projeto" in plan(many)
+    assert sorted(map(tuple, many.collect())) == few
+
+
 def test_delivery_efficiency_is_one_aggregation_without_self_join(spark, sf0001):
     df = entrypoints.delivery_efficiency(spark, sf0001)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()

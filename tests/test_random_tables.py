@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from moradia.plans import entrypoints, reference_sql, reference_sql_names
-from moradia.schemas import BENEFICIARIOS, MUNICIPIOS, PAGAMENTOS, PROJETOS
+from moradia.schemas import ATENDIMENTOS_ANTERIORES, BENEFICIARIOS, MUNICIPIOS, PAGAMENTOS, PROJETOS
 from moradia.sources.tables import write_table
 from tests.compare import diff_rows, duckdb_rows
 from tests.test_reference_sql import JOBS
@@ -90,11 +90,17 @@ def build_tables(rng):
          rng.choice(incomes) if rng.random() < 0.4 else Decimal(rng.randint(0, 900000)) / 100, rng.choice(labels))
         for _ in range(1500)
     ]
+    slips = ["123.456.789-08", "12345678990", "1234567809", "21345678909", "1111111111", "111.111.111-11", "12345678"]
+    atendimentos = [
+        (rng.choice([None, *range(1, 400)]), rng.choice([None, 17, *range(1, 280)]), rng.choice(cpfs + slips), date_text(rng))
+        for _ in range(400)
+    ]
     return {
         "municipios": (municipios, MUNICIPIOS),
         "projetos": (with_duplicates(rng, projetos), PROJETOS),
         "pagamentos": (with_duplicates(rng, pagamentos), PAGAMENTOS),
         "beneficiarios": (with_duplicates(rng, beneficiarios), BENEFICIARIOS),
+        "atendimentos_anteriores": (with_duplicates(rng, atendimentos), ATENDIMENTOS_ANTERIORES),
     }
 
 
