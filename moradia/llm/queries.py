@@ -7,7 +7,9 @@ Each function takes a session and a folder that holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moradia.llm.decontamination import find_benchmark_passages
 from moradia.llm.exact_copies import exact_duplicates
 from moradia.llm.mixing import mix_sources
 from moradia.llm.ngram_join import near_duplicate_components
@@ -57,3 +59,17 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labels outside one fold of three."""
     return classify_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), folds=3, held_out=1)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )

@@ -96,7 +96,17 @@ def words(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of ``texts`` (runs of the byte class ``inside``) and where each text's words start."""
     flat, bounds = flatten(texts)
     starts, ends = runs(inside[flat], bounds)
-    return span_hashes(flat, starts, ends), np.searchsorted(starts, bounds)
+    return word_hashes(flat, starts, ends), np.searchsorted(starts, bounds)
+
+
+def word_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of ascending words, a piece of the bytes at a time, so that one very long text needs little memory."""
+    hashes, a = np.empty(len(starts), np.uint64), 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + PIECE_BYTES, "right")))
+        hashes[a:b] = span_hashes(flat[starts[a] : ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a])
+        a = b
+    return hashes
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
