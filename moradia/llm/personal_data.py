@@ -23,7 +23,7 @@ KINDS = (*BASE_KINDS, "url", "iban", "account")
 
 DIGITS = "0123456789"
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
-SCHEMES = ("http://", "https://", "ftp://")
+SCHEMES = ("http://", "https://", "ftp://", "HTTP://", "HTTPS://", "FTP://")
 # Words that announce an account or identity number; upper case as written.
 ACCOUNT_CUES = ("Account", "account", "ACCOUNT", "SSN", "Passport", "passport", "CPF", "Konto", "konto", "cuenta", "compte")
 IBAN_CUES = ("IBAN", "iban", "Iban")
@@ -39,7 +39,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_URL = re.compile(r"[a-z]+://[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::[0-9]+)?(?:/[^\s<>\"']*)?")
+_URL = re.compile(r"[A-Za-z]+://[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::[0-9]+)?(?:/[^\s<>\"']*)?")
 _IBAN = re.compile(r"[\s:#]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?: (?:number|no\.?|nr\.?|id))?[\s:#]{1,3}([0-9](?:[ .-]?[0-9]){5,19})(?![0-9])")
 
@@ -92,7 +92,7 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[in
     of its last reading, valid or not.
     """
     spans: list[tuple[int, int, int]] = []
-    email_from = ip_from = card_from = phone_from = run_end = 0
+    email_from = ip_from = card_from = phone_from = url_from = run_end = 0
     for last, (kind, length) in automaton.iter(text):
         start = last - length + 1
         if kind == "0":
@@ -125,7 +125,8 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[in
                 if 8 <= sum(c in DIGITS for c in m[0]) <= 15:
                     spans.append((3, *m.span()))
         elif kind == "url":
-            if m := _URL.match(text, start):
+            if start >= url_from and (m := _URL.match(text, start)):
+                url_from = m.end()
                 spans.append((4, *m.span()))
         elif kind == "iban":
             if (m := _IBAN.match(text, last + 1)) and (end := iban_end(text, *m.span(1))):

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,16 @@ def test_ibans_end_before_words_in_capitals():
             assert [text[a:b] for kind, a, b in personal_spans(text, anchors()) if kind == 5] == [number], text
 
 
+def test_addresses_within_addresses_are_read_once():
+    automaton = anchors()
+    nested = "see http://archive.example/2020/http://old.example/a and HTTPS://UP.example/"
+    assert [nested[a:b] for _, a, b in personal_spans(nested, automaton)] == [nested[4:52], nested[57:]]
+    # A made-up text of a megabyte without any white space takes no longer for its length.
+    joined, began = "http://a.example/x" * 60_000, time.process_time()
+    assert personal_spans(joined, automaton) == [(4, 0, len(joined))]
+    assert time.process_time() - began < 2
+
+
 def test_bucket_lengths_pad_least():
     from itertools import combinations
 
