@@ -18,11 +18,11 @@ def cpf_is_invalid(cpf: Column | str, pattern: str = CPF_MASK_PATTERN) -> Column
     return F.coalesce(~c.rlike(pattern), F.lit(True))
 
 
-def cpf_digits(cpf: Column) -> Column:
-    """The eleven digits of a tax id in any spelling; null if there are not eleven or all are the same.
+def cpf_digits(cpf: Column, lengths: tuple = (11,)) -> Column:
+    """The digits of a tax id in any spelling; null if their number is not one of ``lengths`` or all are the same.
 
-    One digit repeated eleven times is what clerks type for an unknown number.
+    One digit repeated throughout is what clerks type for an unknown number.
     Full-width digits count as plain ones, and check digits are not verified.
     """
     digits = F.regexp_replace(F.translate(cpf, "０１２３４５６７８９", "0123456789"), "[^0-9]", "")
-    return F.when((F.length(digits) == 11) & (F.replace(digits, F.left(digits, F.lit(1)), F.lit("")) != ""), digits)
+    return F.when(F.length(digits).isin(*lengths) & (F.replace(digits, F.left(digits, F.lit(1)), F.lit("")) != ""), digits)

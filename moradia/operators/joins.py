@@ -119,3 +119,13 @@ def salted_left_join(
     joined = salted_left.join(salted_right, on=[key, SALT], how="left")
     right_only = [c for c in right.columns if c != key and c not in left.columns]
     return joined.select(*left.columns, *right_only)
+
+
+def lookup_join(left: DataFrame, right: DataFrame, key: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``left.join(right, key, "left")``, by broadcast while ``right`` has at most ``max_rows`` rows.
+
+    Beyond that both sides are shuffled, with hot and null keys of ``left`` spread over tasks.
+    """
+    if is_bounded(right, max_rows):
+        return left.join(F.broadcast(right), key, "left").select(*left.columns, *(c for c in right.columns if c not in left.columns))
+    return salted_left_join(left, right, key, hot_keys(left, key))

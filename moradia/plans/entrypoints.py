@@ -18,7 +18,7 @@ from moradia.operators.audit import audit_null_keys as _audit_null_keys
 from moradia.operators.audit import payment_groups
 from moradia.operators.audit import quality_report as _quality_report
 from moradia.operators.joins import is_bounded, project_start_dates
-from moradia.plans import indicators, reports, summaries
+from moradia.plans import indicators, money, people, reports, summaries, works
 from moradia.rules import AS_OF_DEFAULT, BACKFILL_DEFAULT, TOP_K_DEFAULT
 from moradia.schemas import ATENDIMENTOS_ANTERIORES
 from moradia.sources.tables import read_raw, read_table, table_path
@@ -367,3 +367,45 @@ def portfolio_cube(spark: SparkSession, folder: str) -> DataFrame:
 def works_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Works started, finished and under way per state and month."""
     return summaries.works_timeline(enrich_projects(spark, folder), AS_OF_DEFAULT)
+
+
+# ---------------------------------------------------------------- people
+
+
+def near_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids of both registers that are one typing slip apart."""
+    older = read_table(spark, folder, "atendimentos_anteriores", ATENDIMENTOS_ANTERIORES)
+    return people.near_tax_ids(read_raw(spark, folder, "beneficiarios"), older)
+
+
+# ---------------------------------------------------------------- money
+
+
+def payment_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid payments far from what is usual for their stage and project size."""
+    raw = _Tables(spark, folder)
+    return money.payment_outliers(raw.pagamentos, raw.projetos)
+
+
+def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid payments drawn at every ten million reais paid."""
+    return money.audit_sample(read_raw(spark, folder, "pagamentos"))
+
+
+def completion_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Works to finish in each state with a fifth of what all of them would cost."""
+    return money.completion_budget(enrich_projects(spark, folder))
+
+
+# ---------------------------------------------------------------- works
+
+
+def stage_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Common orders in which projects' stages are first paid."""
+    raw = _Tables(spark, folder)
+    return works.stage_patterns(raw.pagamentos, raw.projetos, AS_OF_DEFAULT)
+
+
+def delay_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pace of completion by programme, state and size, each with the others held equal."""
+    return works.delay_drivers(enrich_projects(spark, folder), AS_OF_DEFAULT)

@@ -574,6 +574,17 @@ def paid_not_built(enriched: DataFrame) -> DataFrame:
     )
 
 
+def work_durations(projetos: DataFrame, as_of: dt.date) -> DataFrame:
+    """Works with ``dias``, the days from their start to their end or (those under way) to ``as_of``, and ``done``.
+
+    Rows without the dates they need, or of negative length, are left out.
+    """
+    done = F.col("situacao") == STATUS_COMPLETED
+    end = F.when(done, to_date_column(projetos, "dt_conclusao_real")).when(F.col("situacao") == STATUS_UNDER_WAY, F.lit(as_of))
+    days = F.datediff(end, to_date_column(projetos, "dt_inicio")).cast("bigint")
+    return projetos.withColumns({"dias": days, "done": done}).where(F.col("dias") >= 0)
+
+
 def completion_curve(projetos: DataFrame, as_of: dt.date) -> DataFrame:
     """Per programme and duration: the share of works finished within so many days (Kaplan-Meier estimate).
 
@@ -583,14 +594,7 @@ def completion_curve(projetos: DataFrame, as_of: dt.date) -> DataFrame:
     per day. Rows without the dates they need, or of negative length, are
     left out.
     """
-    done = F.col("situacao") == STATUS_COMPLETED
-    end = F.when(done, to_date_column(projetos, "dt_conclusao_real")).when(F.col("situacao") == STATUS_UNDER_WAY, F.lit(as_of))
-    per_day = (
-        projetos.select("programa", F.datediff(end, to_date_column(projetos, "dt_inicio")).cast("bigint").alias("dias"), done.alias("done"))
-        .where(F.col("dias") >= 0)
-        .groupBy("programa", "dias")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if("done").alias("concluidas"))
-    )
+    per_day = work_durations(projetos, as_of).groupBy("programa", "dias").agg(F.count(F.lit(1)).alias("n"), F.count_if("done").alias("concluidas"))
     onwards = Window.partitionBy("programa").orderBy(F.desc("dias"))
     so_far = Window.partitionBy("programa").orderBy("dias")
     # The product is a sum of logarithms; once all works at risk finish, it stays 0.

@@ -5,12 +5,14 @@ Sources are folders where new Parquet files land (or a single table file).
 Each query keeps its progress in a checkpoint folder: file sinks commit every
 micro-batch exactly once, and the totals are published per micro-batch id, so
 a restart after a stop neither loses nor repeats rows. Late rows are treated
-like any other; nothing expires, so no watermark is set.
+like any other. Only ``stream_unique_payments`` forgets: by the time of arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -97,6 +99,36 @@ def stream_beneficiary_checks(
     return _to_files(cleaning.clean_beneficiaries(beneficiaries), output, checkpoint, available_now)
 
 
+# How long a payment is remembered after it arrived.
+REMEMBERED = dt.timedelta(days=7)
+
+
+def stream_unique_payments(
+    payments: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    remembered: dt.timedelta = REMEMBERED,
+    arrival: Column | None = None,
+) -> StreamingQuery:
+    """Append streamed payments to ``output``, without those that arrive again.
+
+    A payment is dropped if a row equal in every column (null equals null) was
+    passed on within ``remembered``. Time is that of arrival, ``arrival`` if
+    given, else when the row is read, so payments with old or invalid dates are
+    never late. Spark keeps each payment in its state until the watermark has
+    passed: half of ``remembered`` for the watermark and half for the state. It
+    forgets in the micro-batch after the first arrivals past that time, so the
+    first one after a long pause is still compared with what came before. A
+    restart goes on from the checkpoint, with no row lost or written twice.
+    """
+    half = f"{int(remembered.total_seconds() * 1000) // 2} milliseconds"
+    at = F.current_timestamp() if arrival is None else arrival
+    seen = payments.withColumn("_arrival", at).withWatermark("_arrival", half)
+    columns = [c for c in seen.columns if c != "_arrival"]
+    return _to_files(seen.dropDuplicatesWithinWatermark(columns).drop("_arrival"), output, checkpoint, available_now)
+
+
 def stream_payments_by_stage(
     spark: SparkSession,
     payments: DataFrame,
@@ -207,3 +239,11 @@ def stream_payments_by_stage_job(spark: SparkSession, folder: str) -> DataFrame:
     query = stream_payments_by_stage(spark, payments, f"{run}/output", f"{run}/checkpoint")
     query.awaitTermination()
     return latest_stage_totals(spark, f"{run}/output")
+
+
+def stream_unique_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the payments of ``folder`` without repeats; returns the appended rows."""
+    run = new_run_dir(spark, "stream_unique_payments")
+    payments = read_arrivals(spark, table_stream_path(folder, "pagamentos"), PAGAMENTOS)
+    stream_unique_payments(payments, f"{run}/output", f"{run}/checkpoint").awaitTermination()
+    return read_sink(spark, f"{run}/output", PAGAMENTOS)

@@ -16,6 +16,7 @@ JOBS = {
     "standardize_labels": (labels.standardize_labels_job, "standardize_labels"),
     "stream_clean_payments": (streams.stream_clean_payments_job, "clean_payments"),
     "stream_payments_by_stage": (streams.stream_payments_by_stage_job, "payments_by_stage"),
+    "stream_unique_payments": (streams.stream_unique_payments_job, "stream_unique_payments"),
     "stream_beneficiary_checks": (streams.stream_beneficiary_checks_job, "clean_beneficiaries"),
 }
 PLAIN = [n for n in reference_sql_names() if hasattr(entrypoints, n)]

@@ -100,3 +100,35 @@ def test_payments_of_one_project_reach_several_tasks(spark, sf0001, scratch, req
     written = spark.read.parquet(f"{scratch}/out")
     assert written.where("id_projeto = 17").select(F.input_file_name()).distinct().count() > 1
     assert rows(written) == rows(cleaning.clean_payments(pagamentos, projetos))
+
+
+def test_repeated_payments_are_dropped_and_forgotten_after_a_week(spark, scratch):
+    """Payments made up for the test, in one file for each day on which some arrive."""
+    import os
+    from pathlib import Path
+
+    def arrive(day, *payments):
+        folder = f"{scratch}/day{day}"
+        spark.createDataFrame([(*p, None, "junk", None) for p in payments], PAGAMENTOS).coalesce(1).write.parquet(folder)
+        part = next(Path(folder).glob("part-*.parquet"))
+        os.utime(part, (day * 86_400, day * 86_400))
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        part.rename(f"{scratch}/landing/{day}.parquet")
+
+    def passed_on():
+        arrivals = streams.read_arrivals(spark, f"{scratch}/landing", PAGAMENTOS, max_files_per_trigger=1)
+        streams.stream_unique_payments(
+            arrivals, f"{scratch}/out", f"{scratch}/ckpt", arrival=F.col("_metadata.file_modification_time")
+        ).awaitTermination()
+        return sorted(r.id_pagamento or 0 for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    arrive(1, (1, 5, "a"), (1, 5, "a"), (None, 5, None), (None, 5, None))
+    arrive(2, (1, 5, "b"), (2, 5, "a"))
+    assert passed_on() == [0, 1, 1, 2]
+    # After a stop, the same payments are still known.
+    arrive(6, (1, 5, "a"), (None, 5, None), (3, 5, "a"))
+    assert passed_on() == [0, 1, 1, 2, 3]
+    arrive(9, (4, 5, "a"))
+    assert passed_on() == [0, 1, 1, 2, 3, 4]
+    arrive(10, (1, 5, "a"), (3, 5, "a"))
+    assert passed_on() == [0, 1, 1, 1, 2, 3, 4]
