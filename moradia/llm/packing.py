@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from moradia.llm.text import word_count
 
-# Lengths up to this are told apart exactly; longer ones to one part in 128.
-# So the histogram has a few thousand rows at most, whatever the input.
-EXACT_LENGTHS = 256
 # A bucket's documents are numbered in groups of about this size, each a task's work.
 GROUP_DOCUMENTS = 20_000
 
@@ -22,9 +19,10 @@ GROUP_DOCUMENTS = 20_000
 def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int) -> list[int]:
     """The bucket lengths, at most ``buckets``, that need the least padding.
 
-    Takes the histogram in ascending order: each class's largest length, its
-    number of documents and the sum of their lengths. Tries every place for
-    every boundary, so no other choice of these lengths pads less.
+    Takes the histogram in ascending order: each length, its number of
+    documents and the sum of their lengths. No other choice pads less. The best
+    place for a boundary never moves down as the lengths below it grow, so each
+    is sought between those of its neighbours (divide and conquer).
     """
     n = len(lengths)
     documents, tokens = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(totals))
@@ -34,10 +32,17 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray,
     for _ in range(min(buckets, n)):
         now, choice = np.full(n + 1, np.inf), np.zeros(n + 1, int)
         now[0] = 0
-        for end in range(1, n + 1):
-            padding = best[:end] + lengths[end - 1] * (documents[end] - documents[:end]) - (tokens[end] - tokens[:end])
-            choice[end] = np.argmin(padding)
-            now[end] = padding[choice[end]]
+        open_ = [(1, n, 0, n - 1)]
+        while open_:
+            low, high, first, last = open_.pop()
+            if low > high:
+                continue
+            end = (low + high) // 2
+            starts = slice(first, min(end - 1, last) + 1)
+            padding = best[starts] + lengths[end - 1] * (documents[end] - documents[starts]) - (tokens[end] - tokens[starts])
+            choice[end] = first + np.argmin(padding)
+            now[end] = padding[choice[end] - first]
+            open_ += [(low, end - 1, first, choice[end]), (end + 1, high, choice[end], last)]
         best = now
         choices.append(choice)
     found, end = [], n
@@ -58,13 +63,9 @@ def pack(documents: DataFrame, buckets: int = 12, batch_tokens: int = 65_536) ->
     have length 0 and go to the shortest bucket; repeated rows are each packed.
     """
     lengths = documents.select(F.col("doc_id").cast("long"), word_count(F.col("text")).alias("n_tokens"))
-    step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))) - 7, F.lit(0)))
-    histogram = (
-        lengths.groupBy(F.when(F.col("n_tokens") <= EXACT_LENGTHS, F.col("n_tokens")).otherwise(F.ceil(F.col("n_tokens") / step) * step).alias("class"))
-        .agg(F.max("n_tokens").alias("length"), F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
-        .toPandas()
-        .sort_values("length")
-    )
+    # One row for each length that occurs.
+    histogram = lengths.groupBy(F.col("n_tokens").alias("length")).agg(F.count("*").alias("documents")).toPandas().sort_values("length")
+    histogram["tokens"] = histogram["length"] * histogram["documents"]
     bounds = bucket_lengths(*(histogram[c].to_numpy() for c in ("length", "documents", "tokens")), buckets)
     inside = np.searchsorted(bounds, histogram["length"])
     sizes = np.bincount(inside, histogram["documents"], minlength=len(bounds)) if len(histogram) else []

@@ -89,7 +89,12 @@ def with_units(messages: DataFrame) -> DataFrame:
 
 
 def latest_writers(units: DataFrame) -> DataFrame:
-    """The quoted ``units`` with ``origin``: when and by which message of the channel the unit was last written before."""
+    """The quoted ``units`` with ``origin``: when and by which message of the channel the unit was last written before.
+
+    Most of what people write is never quoted; it is left out before anything is sorted.
+    """
+    quoted = units.where("level > 0").select("channel", "hash").distinct()
+    units = units.join(quoted, ["channel", "hash"], "left_semi")
     first, last = units.agg(F.min("sent"), F.max("sent")).first()
     width = ((last or 0) - (first or 0)) // SPANS + 1
     units = units.withColumn("span", F.floor((F.col("sent") - F.lit(first or 0)) / F.lit(width)))
@@ -122,7 +127,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     """
     texts = messages.select(
         F.col("message_id").cast("long"),
-        F.coalesce(F.col("channel").cast("string"), F.lit("")).alias("channel"),
+        # A null channel is not the empty one.
+        F.coalesce(F.concat(F.lit("="), F.col("channel").cast("string")), F.lit("")).alias("channel"),
         F.coalesce(F.col("sent").cast("long"), F.lit(0)).alias("sent"),
         F.col("role").cast("string").alias("role"),
         F.col("text").cast("string").alias("text"),

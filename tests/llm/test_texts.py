@@ -77,8 +77,8 @@ def test_bucket_lengths_pad_least():
     from itertools import combinations
 
     rng = np.random.default_rng(3)
-    for _ in range(20):
-        lengths = np.sort(rng.choice(60, 9, replace=False)) + 1
+    for most in [60] * 20 + [5000] * 20:
+        lengths = np.sort(rng.choice(most, 9, replace=False)) + 1
         counts = rng.integers(1, 30, 9)
 
         def padding(bounds):
