@@ -54,13 +54,25 @@ def _typed(c: Column, dtype: T.DataType) -> Column:
     return c.try_cast(dtype)
 
 
+def one_record_per_line(spark: SparkSession, path: str, charset: str) -> bool:
+    """Whether no quoted field of the CSV files holds a line break, seen by every line closing the quotes that it opens.
+
+    The lines are read in splits, however large the files are. Encodings in
+    which a quote is not one byte cannot be read so; for them the answer is no.
+    """
+    if charset.upper().startswith(("UTF-16", "UTF-32")):
+        return False
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     encoding: str = "UTF-8",
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
+    multiline: bool | None = None,
     fill_missing: bool = True,
 ) -> DataFrame:
     """Read CSV text with a header into ``schema``, matching columns by name.
@@ -73,12 +85,13 @@ def read_csv_table(
     the declared ones; a declared column missing from the file is null, or
     absent if ``fill_missing`` is off.
 
-    ``multiline`` (the default) allows line breaks inside quoted fields, as
-    CSV does, and reads each file in one task; exports known to hold one
-    record per line can pass ``multiline=False`` so that large files are
-    split across tasks.
+    Fields may hold line breaks if they are quoted. Only files of one record
+    per line can be split across tasks, so the lines are looked through first
+    (``one_record_per_line``); ``multiline`` settles it without that pass.
     """
     charset = _CHARSET_ALIASES.get(encoding.lower(), encoding)
+    if multiline is None:
+        multiline = not one_record_per_line(spark, path, charset)
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
