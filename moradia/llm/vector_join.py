@@ -1,11 +1,12 @@
 """Vectors that point in nearly the same direction, by an epsilon grid order join.
 
 Unit vectors whose cosine is ``c`` lie ``sqrt(2 - 2c)`` apart. A grid with cells
-of that width is laid on the leading principal directions, where projection
-never lengthens a distance: vectors two cells apart in any direction are too
-far apart to link. The vectors are sorted by their cells and the sequence is
-cut into blocks. Two blocks meet only if their cells touch; inside a task the
-two sequences are halved again and again, and distant halves are skipped.
+of that width is laid on the leading principal directions. The vectors are
+sorted by their cells and the sequence is cut into blocks, each with the box
+that its vectors fill along these directions. Projection never lengthens a
+distance, so blocks whose boxes lie further apart cannot link and never meet.
+Inside a task the two sequences are halved again and again, and distant halves
+are skipped in the same way.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moradia.llm.components import connected_components, smallest_reachable
@@ -24,14 +25,16 @@ from moradia.session import new_run_dir
 
 BLOCK_VECTORS = 1024
 # Sequences this short are compared whole.
-SHORT_SEQUENCE = 128
+SHORT_SEQUENCE = 64
 # Directions of the grid, and vectors they are fitted on. They decide how much
 # is skipped, never what links.
-GRID_DIRECTIONS = 4
+GRID_DIRECTIONS = 16
 SAMPLE_VECTORS = 4096
 
 _READ = "vec_id long, label string, key binary, vector binary, cells array<int>"
-_BLOCK = "block long, label string, low array<int>, high array<int>, ids array<long>, copies array<long>, vectors binary, cells binary"
+_BLOCK = "block long, label string, low array<double>, high array<double>, ids array<long>, copies array<long>, vectors binary"
+# Room for rounding in distances.
+ROUNDING = 1e-9
 
 
 def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -55,8 +58,9 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
         F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>").alias("embedding")
     )
     usable = vectors.where("vec_id is not null and label is not null and size(embedding) > 0")
-    width = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
-    usable.mapInArrow(_reader(principal_directions(usable), width), _READ).write.parquet(f"{folder}/read")
+    reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + ROUNDING
+    directions = principal_directions(usable)
+    usable.mapInArrow(_reader(directions, reach), _READ).write.parquet(f"{folder}/read")
     read = spark.read.parquet(f"{folder}/read")
 
     distinct = read.groupBy("label", "key").agg(
@@ -64,12 +68,12 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     )
     order = ["label", "cells", "first"]
     sequence = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
-    sequence.select("label", "first", "copies", "vector", "cells").mapInPandas(_cut, _BLOCK).write.parquet(f"{folder}/blocks")
+    sequence.select("label", "first", "copies", "vector").mapInPandas(_cutter(directions), _BLOCK).write.parquet(f"{folder}/blocks")
     blocks = spark.read.schema(_BLOCK).parquet(f"{folder}/blocks")
 
-    pairs = touching_blocks(blocks.select("block", "label", "low", "high"))
+    pairs = near_blocks(blocks.select("block", "label", "low", "high"), reach)
     sent = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block")).join(blocks, "block")
-    compare = _comparer(cosine)
+    compare = _comparer(cosine, directions, reach)
     found = sent.groupBy("a", "b").applyInPandas(compare, "id long, n_links long, low long")
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
@@ -120,8 +124,7 @@ def _reader(directions: np.ndarray, width: float):
                 if vector is None:
                     continue
                 data = vector.tobytes()
-                fits = len(vector) == len(directions)
-                cells = np.floor(vector @ directions / width) if fits else np.zeros(directions.shape[1])
+                cells = np.floor(projected(vector[None], directions)[0] / width)
                 key = hashlib.blake2b(data, digest_size=16).digest()
                 rows.append((vec_id.as_py(), f"{len(vector)}:{label.as_py()}", key, data, cells.astype(int).tolist()))
             columns = list(zip(*rows)) or [()] * 5
@@ -131,49 +134,73 @@ def _reader(directions: np.ndarray, width: float):
     return read
 
 
-def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of neighbours in the sorted sequence, each of one label."""
-    for frame in frames:
-        for label, rows in frame.groupby("label", sort=False):
-            for start in range(0, len(rows), BLOCK_VECTORS):
-                part = rows.iloc[start : start + BLOCK_VECTORS]
-                cells = np.stack(part["cells"]).astype(np.int32)
-                yield pd.DataFrame(
-                    {
-                        "block": [part["first"].min()],
-                        "label": [label],
-                        "low": [cells.min(axis=0)],
-                        "high": [cells.max(axis=0)],
-                        "ids": [part["first"].to_numpy()],
-                        "copies": [part["copies"].to_numpy()],
-                        "vectors": [b"".join(part["vector"])],
-                        "cells": [cells.tobytes()],
-                    }
-                )
-
-
-def touching_blocks(boxes: DataFrame) -> DataFrame:
-    """Pairs ``a <= b`` of blocks of one label whose boxes of cells touch."""
-    a, b = boxes.alias("a"), boxes.alias("b")
-    left = a.select("a.*", F.explode(F.sequence(F.col("low")[0] - 1, F.col("high")[0] + 1)).alias("cell"))
-    right = b.select("b.*", F.explode(F.sequence(F.col("low")[0], F.col("high")[0])).alias("cell"))
-    near = F.forall(
-        F.zip_with(F.col("x.low"), F.col("y.high"), lambda low, high: low <= high + 1), lambda ok: ok
-    ) & F.forall(F.zip_with(F.col("y.low"), F.col("x.high"), lambda low, high: low <= high + 1), lambda ok: ok)
-    met = left.alias("x").join(right.alias("y"), ["label", "cell"]).where(near & (F.col("x.block") <= F.col("y.block")))
+def projected(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The vectors along the grid's directions; those of another length than most are all in one place."""
+    return vectors @ directions if vectors.shape[1] == len(directions) else np.zeros((len(vectors), directions.shape[1]))
+
+
+def _cutter(directions: np.ndarray):
+    """For mapInPandas: blocks of neighbours in the sorted sequence, each of one label, with their boxes."""
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for label, rows in frame.groupby("label", sort=False):
+                vectors = np.frombuffer(b"".join(rows["vector"])).reshape(len(rows), -1)
+                places = projected(vectors, directions)
+                steps = np.append(np.linalg.norm(np.diff(places, axis=0), axis=1), np.inf)
+                start = 0
+                while start < len(rows):
+                    # The longest step in its second half ends a block, so that few blocks reach across empty space.
+                    half = min(start + BLOCK_VECTORS // 2, len(rows) - 1)
+                    end = half + int(np.argmax(steps[half : start + BLOCK_VECTORS])) + 1
+                    part = rows.iloc[start:end]
+                    yield pd.DataFrame(
+                        {
+                            "block": [part["first"].min()],
+                            "label": [label],
+                            "low": [places[start:end].min(axis=0)],
+                            "high": [places[start:end].max(axis=0)],
+                            "ids": [part["first"].to_numpy()],
+                            "copies": [part["copies"].to_numpy()],
+                            "vectors": [vectors[start:end].tobytes()],
+                        }
+                    )
+                    start = end
+
+    return cut
+
+
+def near_blocks(boxes: DataFrame, reach: float) -> DataFrame:
+    """Pairs ``a <= b`` of blocks of one label whose boxes lie ``reach`` apart at most.
+
+    The squares of the gaps along all directions add up.
+    """
+    first, last = F.floor(F.col("low")[0] / reach), F.floor(F.col("high")[0] / reach)
+    left = boxes.select("*", F.explode(F.sequence(first - 1, last + 1)).alias("cell"))
+    right = boxes.select("*", F.explode(F.sequence(first, last)).alias("cell"))
+
+    def ahead(of: str, other: str) -> Column:
+        return F.aggregate(
+            F.zip_with(F.col(f"{of}.low"), F.col(f"{other}.high"), lambda low, high: F.pow(F.greatest(low - high, F.lit(0.0)), F.lit(2.0))),
+            F.lit(0.0),
+            lambda total, gap: total + gap,
+        )
+
+    near = ahead("x", "y") + ahead("y", "x") <= reach * reach
+    met = left.alias("x").join(right.alias("y"), ["label", "cell"]).where((F.col("x.block") <= F.col("y.block")) & near)
     return met.select(F.col("x.block").alias("a"), F.col("y.block").alias("b")).distinct()
 
 
-def _comparer(cosine: float):
+def _comparer(cosine: float, directions: np.ndarray, reach: float):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
         blocks = []
         for row in group.itertuples():
-            n = len(row.ids)
-            blocks.append((np.asarray(row.ids), np.asarray(row.copies), np.frombuffer(row.vectors).reshape(n, -1), np.frombuffer(row.cells, np.int32).reshape(n, -1)))
-        (ids, copies, vectors, cells), other = blocks[0], blocks[-1]
+            vectors = np.frombuffer(row.vectors).reshape(len(row.ids), -1)
+            blocks.append((np.asarray(row.ids), np.asarray(row.copies), vectors, projected(vectors, directions)))
+        (ids, copies, vectors, places), other = blocks[0], blocks[-1]
         across = np.zeros((len(ids), len(other[0])), bool)
-        join_sequences(vectors, cells, other[2], other[3], cosine, across)
+        join_sequences(vectors, places, other[2], other[3], cosine, reach, across)
         if len(blocks) == 2:
             ids, copies = np.concatenate([ids, other[0]]), np.concatenate([copies, other[1]])
             linked = np.zeros((len(ids), len(ids)), bool)
@@ -188,21 +215,24 @@ def _comparer(cosine: float):
     return compare
 
 
-def join_sequences(a: np.ndarray, a_cells: np.ndarray, b: np.ndarray, b_cells: np.ndarray, cosine: float, linked: np.ndarray) -> None:
+def join_sequences(
+    a: np.ndarray, a_places: np.ndarray, b: np.ndarray, b_places: np.ndarray, cosine: float, reach: float, linked: np.ndarray
+) -> None:
     """Mark in ``linked`` the pairs of two sorted sequences whose cosine is large enough.
 
-    Sequences whose cells lie two apart in some direction are skipped; others
-    are halved until they are short.
+    Sequences whose boxes lie more than ``reach`` apart are skipped; others are
+    halved until they are short.
     """
-    if (a_cells.min(axis=0) > b_cells.max(axis=0) + 1).any() or (b_cells.min(axis=0) > a_cells.max(axis=0) + 1).any():
+    gaps = np.maximum(a_places.min(axis=0) - b_places.max(axis=0), b_places.min(axis=0) - a_places.max(axis=0)).clip(0)
+    if gaps @ gaps > reach * reach:
         return
     if max(len(a), len(b)) <= SHORT_SEQUENCE:
         linked[:] = a @ b.T >= cosine
     elif len(a) >= len(b):
         half = len(a) // 2
-        join_sequences(a[:half], a_cells[:half], b, b_cells, cosine, linked[:half])
-        join_sequences(a[half:], a_cells[half:], b, b_cells, cosine, linked[half:])
+        join_sequences(a[:half], a_places[:half], b, b_places, cosine, reach, linked[:half])
+        join_sequences(a[half:], a_places[half:], b, b_places, cosine, reach, linked[half:])
     else:
         half = len(b) // 2
-        join_sequences(a, a_cells, b[:half], b_cells[:half], cosine, linked[:, :half])
-        join_sequences(a, a_cells, b[half:], b_cells[half:], cosine, linked[:, half:])
+        join_sequences(a, a_places, b[:half], b_places[:half], cosine, reach, linked[:, :half])
+        join_sequences(a, a_places, b[half:], b_places[half:], cosine, reach, linked[:, half:])

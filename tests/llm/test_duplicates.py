@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from moradia.llm import ngram_join
+from moradia.llm import ngram_join, vector_join
 from moradia.llm.components import connected_components
 from moradia.llm.exact_copies import exact_duplicates
 from moradia.llm.ngram_join import near_duplicate_components
@@ -100,3 +100,23 @@ def test_similar_vectors_equal_brute_force(spark):
     found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()
     assert {r.vec_id: tuple(r)[1:] for r in found} == {i: (counts[i], c, c == i) for i, c in expected.items()}
     assert links
+
+
+def test_distant_blocks_never_meet(spark, monkeypatch):
+    """Made-up vectors around 60 centres, 50 each, in blocks of 25."""
+    monkeypatch.setattr(vector_join, "BLOCK_VECTORS", 25)
+    met, near_blocks = [], vector_join.near_blocks
+
+    def counted(boxes, reach):
+        pairs = near_blocks(boxes, reach)
+        met.append((boxes.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(vector_join, "near_blocks", counted)
+    rng = np.random.default_rng(2)
+    points = np.repeat(rng.normal(size=(60, 32)), 50, axis=0) + rng.normal(scale=0.1, size=(3000, 32))
+    found = similar_vectors(spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int"), 0.93)
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate((unit @ unit.T >= 0.93).sum(axis=1) - 1))
+    [(blocks, pairs)] = met
+    assert pairs < 0.2 * blocks * (blocks + 1) / 2
