@@ -25,7 +25,7 @@ from moradia.session import new_run_dir
 
 BLOCK_VECTORS = 1024
 # Sequences this short are compared whole.
-SHORT_SEQUENCE = 64
+SHORT_SEQUENCE = 256
 # Directions of the grid, and vectors they are fitted on. They decide how much
 # is skipped, never what links.
 GRID_DIRECTIONS = 16
@@ -150,9 +150,9 @@ def _cutter(directions: np.ndarray):
                 steps = np.append(np.linalg.norm(np.diff(places, axis=0), axis=1), np.inf)
                 start = 0
                 while start < len(rows):
-                    # The longest step in its second half ends a block, so that few blocks reach across empty space.
-                    half = min(start + BLOCK_VECTORS // 2, len(rows) - 1)
-                    end = half + int(np.argmax(steps[half : start + BLOCK_VECTORS])) + 1
+                    # The longest step in its last quarter ends a block, so that few blocks reach across empty space.
+                    least = min(start + BLOCK_VECTORS * 3 // 4, len(rows) - 1)
+                    end = least + int(np.argmax(steps[least : start + BLOCK_VECTORS])) + 1
                     part = rows.iloc[start:end]
                     yield pd.DataFrame(
                         {
