@@ -18,8 +18,8 @@ from moradia.operators.audit import audit_null_keys as _audit_null_keys
 from moradia.operators.audit import payment_groups
 from moradia.operators.audit import quality_report as _quality_report
 from moradia.operators.joins import is_bounded, project_start_dates
-from moradia.plans import indicators, money, people, reports, summaries, works
-from moradia.rules import AS_OF_DEFAULT, BACKFILL_DEFAULT, TOP_K_DEFAULT
+from moradia.plans import forecast, indicators, money, people, reports, summaries, works
+from moradia.rules import AS_OF_DEFAULT, BACKFILL_DEFAULT, FORECAST_DEFAULT, TOP_K_DEFAULT
 from moradia.schemas import ATENDIMENTOS_ANTERIORES
 from moradia.sources.tables import read_raw, read_table, table_path
 
@@ -378,6 +378,12 @@ def near_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
     return people.near_tax_ids(read_raw(spark, folder, "beneficiarios"), older)
 
 
+def open_beneficiary_data(spark: SparkSession, folder: str) -> DataFrame:
+    """People housed by area, programme and income band, in groups of ten or more."""
+    raw = _Tables(spark, folder)
+    return people.open_beneficiary_data(raw.beneficiarios, raw.projetos, raw.municipios)
+
+
 # ---------------------------------------------------------------- money
 
 
@@ -397,6 +403,12 @@ def completion_budget(spark: SparkSession, folder: str) -> DataFrame:
     return money.completion_budget(enrich_projects(spark, folder))
 
 
+def payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Money to be paid per programme and month of 2025, beside what was paid."""
+    raw = _Tables(spark, folder)
+    return forecast.payment_forecast(raw.pagamentos, raw.projetos, FORECAST_DEFAULT)
+
+
 # ---------------------------------------------------------------- works
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moradia.functions.bands import income_band
@@ -102,3 +102,46 @@ def distinct_people_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     store = new_run_dir(spark, "distinct_people_cube")
     store_people(people_sketches(*(read_raw(spark, folder, t) for t in ("beneficiarios", "projetos", "municipios"))), store, "inicial")
     return people_cube(spark.read.parquet(store))
+
+
+# Fewest people in a published group.
+SMALLEST_GROUP = 10
+# From the smallest area to the largest: its name, the columns that tell areas apart, and the one a person needs to be in one.
+AREAS = (("municipio", ["uf", "id_municipio"], "id_municipio"), ("uf", ["uf"], "uf"), ("brasil", [], None))
+
+
+def open_beneficiary_data(beneficiarios: DataFrame, projetos: DataFrame, municipios: DataFrame, smallest: int = SMALLEST_GROUP) -> DataFrame:
+    """How many people are housed by area, programme and income band, in groups of at least ``smallest``.
+
+    People are told apart by tax id and placed by every project row of their
+    ``id_projeto``; those without a usable tax id or a project are left out. Groups
+    of a municipality with too few people are merged into their state, what is
+    too small there into the whole country, and what is still too small is withheld.
+
+    A small group is known by its people running out before ``smallest``. Spark
+    applies that limit before it shuffles, so a group may hold any share of the rows.
+    """
+    known = municipios.withColumn("conhecido", F.lit(True))
+    placed = with_municipality(projetos.where("id_projeto IS NOT NULL"), known, columns=("uf", "conhecido")).select(
+        "id_projeto", "programa", "uf", F.when(F.col("conhecido"), F.col("id_municipio")).alias("id_municipio"), F.lit(True).alias("com_projeto")
+    )
+    people = beneficiarios.select("id_projeto", cpf_digits(F.col("cpf")).alias("cpf"), income_band("renda_mensal").alias("faixa_renda")).where("cpf IS NOT NULL")
+    left = lookup_join(people, placed.distinct(), "id_projeto").where("com_projeto")
+
+    published = []
+    for area, columns, needed in AREAS:
+        group = [*columns, "programa", "faixa_renda"]
+        # People outside every area of this size are a group each, and so go on to the next.
+        alone = F.when(F.col(needed).isNull(), F.col("cpf")) if needed else F.lit(None).cast("string")
+        left = left.select(*group, "cpf").distinct().withColumn("_alone", alone)
+        published.append(
+            left.groupBy(*group, "_alone").agg(F.count("*").alias("pessoas")).where(F.col("pessoas") >= smallest).select(
+                F.lit(area).alias("nivel"),
+                *(F.col(c) if c in group else F.lit(None).cast(t).alias(c) for c, t in (("uf", "string"), ("id_municipio", "bigint"))),
+                "programa", "faixa_renda", "pessoas",
+            )
+        )
+        within = Window.partitionBy(*group, "_alone")
+        first = left.withColumn("_place", F.row_number().over(within.orderBy("cpf"))).where(F.col("_place") <= smallest)
+        left = first.withColumn("_people", F.count("*").over(within)).where(F.col("_people") < smallest)
+    return published[0].unionByName(published[1]).unionByName(published[2])

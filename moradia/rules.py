@@ -86,6 +86,9 @@ AS_OF_DEFAULT = dt.date(2026, 5, 1)
 # Reference dates of the default risk backfill: the first day of each year.
 BACKFILL_DEFAULT = tuple(dt.date(year, 1, 1) for year in range(2018, 2027))
 
+# First month of the default payment forecast.
+FORECAST_DEFAULT = dt.date(2025, 1, 1)
+
 
 @dataclass(frozen=True)
 class CleaningRules:

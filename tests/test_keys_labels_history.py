@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from moradia.plans import summaries
 from moradia.plans.history import merge_export
 from moradia.plans.keys import enforce_keys, kept_rows
@@ -67,6 +69,10 @@ def test_history_keeps_each_version(spark, scratch):
     for _ in range(2):
         assert sorted(map(tuple, merge_export(spark, scratch, last, days[2]).collect()), key=lambda r: (r[0], r[3])) == expected
     assert spark.read.parquet(f"{scratch}/rejeitadas").count() == 3
+    closed = spark.read.parquet(f"{scratch}/encerradas")
+    assert sorted((r.id_projeto, r.exportado_em) for r in closed.collect()) == [(1, days[1]), (4, days[2])]
+    with pytest.raises(ValueError):
+        merge_export(spark, scratch, last, days[1])
 
 
 def test_timeline_and_cube_totals(spark):

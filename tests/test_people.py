@@ -1,6 +1,7 @@
 """People told apart by tax id; all ids are made up for the tests."""
 
 import math
+from decimal import Decimal
 
 from moradia.plans import people
 from moradia.sources.tables import load_portfolio
@@ -53,3 +54,19 @@ def test_later_registrations_are_added_to_the_stored_people(spark, sf001, scratc
     found = {tuple(r[:4]): r[4] for r in people.people_cube(spark.read.parquet(scratch)).collect()}
     assert found.keys() == expected.keys()
     assert all(abs(found[k] - n) <= math.ceil(0.02 * n) for k, n in expected.items())
+
+
+def test_small_groups_are_merged_into_larger_areas_or_withheld(spark):
+    projects = [(1, 10, "p"), (2, 11, "p"), (3, 20, "p"), (4, None, "p"), (5, 11, "p"), (6, 30, "q"), (7, 40, "p")]
+    # People by project; project 9 does not exist and municipality 40 has no state.
+    housed = {1: range(10, 13), 2: range(20, 22), 5: range(20, 22), 3: range(30, 32), 4: [40], 6: [50], 7: range(60, 63), 9: range(70, 80)}
+    people_rows = [(project, f"123456789{n}", Decimal(1)) for project, numbers in housed.items() for n in numbers]
+    found = people.open_beneficiary_data(
+        spark.createDataFrame(people_rows * 2, "id_projeto long, cpf string, renda_mensal decimal(18,2)"),
+        spark.createDataFrame(projects, "id_projeto long, id_municipio long, programa string"),
+        spark.createDataFrame([(10, "SP"), (11, "SP"), (20, "SP"), (30, "RJ"), (40, None)], "id_municipio long, uf string"),
+        smallest=3,
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("municipio", "SP", 10, "p", "Faixa 1", 3), ("municipio", None, 40, "p", "Faixa 1", 3), ("uf", "SP", None, "p", "Faixa 1", 4),
+    }
