@@ -23,8 +23,8 @@ from moradia.llm.text import LETTER_OR_DIGIT, SPACE, byte_class, flatten, pieces
 # Labelled documents that the model is learned from, at most.
 TRAINING_DOCUMENTS = 4000
 STEPS, STEP_SIZE, SHRINKAGE = 150, 0.1, 1e-3
-# While learning, longer documents count as several chains of this many lines.
-CHAIN_LINES = 64
+# Lines of a long document that are worked through one after the other, beside its other lines.
+SECTION_LINES = 64
 
 _NOT_LINE_END = ~byte_class(b"\n\r")
 # Shares of a line's bytes that are measured: upper case, digits, marks of
@@ -92,37 +92,66 @@ def chain_marginals(evidence: np.ndarray, moves: np.ndarray, first: np.ndarray)
 
     ``evidence`` is each line's log odds of being good, ``moves`` the 2 x 2
     scores of a line's state (row) followed by the next one's (column); 1 is
-    good. Chains of about the same length run side by side.
+    good. ``first`` says where each chain starts, and the end of the last. Chains
+    are worked through in sections that run side by side; what a section passes on
+    to its neighbours is found first.
     """
-    good, expected = np.zeros(len(evidence)), np.zeros((2, 2))
-    counts = np.diff(first)
-    order = np.argsort(counts, kind="stable")
-    order = order[counts[order] > 0]
+    odds = np.clip(evidence, -30, 30)
+    emit = np.stack([1 / (1 + np.exp(odds)), 1 / (1 + np.exp(-odds))], axis=1)
     step = np.exp(moves - moves.max())
-    while len(order):
-        longest = counts[order[-1]]
-        cut = np.searchsorted(counts[order], longest // 2, "right")
-        chains, order = order[cut:], order[:cut]
-        lines = np.arange(longest)
-        there = lines[:, None] < counts[chains][None, :]
-        at = np.minimum(first[chains][None, :] + lines[:, None], len(evidence) - 1)
-        odds = np.clip(evidence[at], -30, 30)
-        emit = np.stack([1 / (1 + np.exp(odds)), 1 / (1 + np.exp(-odds))], axis=2)
-        emit[~there] = 1
-        forward, backward = np.empty_like(emit), np.ones_like(emit)
-        forward[0] = emit[0] / emit[0].sum(axis=1, keepdims=True)
-        for t in range(1, longest):
-            forward[t] = forward[t - 1] @ step * emit[t]
-            forward[t] /= forward[t].sum(axis=1, keepdims=True)
-        for t in range(longest - 2, -1, -1):
-            ahead = (emit[t + 1] * backward[t + 1]) @ step.T
-            backward[t] = np.where(there[t + 1][:, None], ahead / ahead.sum(axis=1, keepdims=True), 1)
-        both = forward * backward
-        good[at[there]] = (both[..., 1] / both.sum(axis=2))[there]
-        pair = forward[:-1, :, :, None] * step * (emit[1:] * backward[1:])[:, :, None, :]
-        pair = pair[there[1:]]
-        expected += (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-    return good, expected
+    sections = -(-np.diff(first) // SECTION_LINES)
+    place = np.arange(sections.sum()) - np.repeat(np.cumsum(sections) - sections, sections)
+    starts = np.repeat(first[:-1], sections) + place * SECTION_LINES
+    counts = np.minimum(np.repeat(first[1:], sections) - starts, SECTION_LINES)
+    before, after = _passed_on(emit, step, starts, counts, place, np.flatnonzero(np.repeat(sections, sections) > 1))
+
+    forward, backward = np.ones_like(emit), np.ones_like(emit)
+    order = np.argsort(-counts, kind="stable")
+    for t in range(counts.max(initial=0)):
+        side = order[: np.searchsorted(-counts[order], -t, "left")]
+        at = starts[side] + t
+        forward[at] = _shares_of(before[side] * emit[at])
+        before[side] = forward[at] @ step
+        at = starts[side] + counts[side] - 1 - t
+        backward[at] = _shares_of(after[side])
+        after[side] = (emit[at] * backward[at]) @ step.T
+
+    good = _shares_of(forward * backward)[:, 1]
+    followed = np.ones(len(emit), bool)
+    followed[first[1:][np.diff(first) > 0] - 1] = False
+    line = np.flatnonzero(followed)
+    pair = forward[line, :, None] * step * (emit[line + 1] * backward[line + 1])[:, None, :]
+    return good, (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+
+
+def _shares_of(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _passed_on(
+    emit: np.ndarray, step: np.ndarray, starts: np.ndarray, counts: np.ndarray, place: np.ndarray, several: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the states of each section's first line by the lines before, and of its last line by those after.
+
+    ``several`` are the sections of chains with more than one, and ``place`` is
+    a section's place in its chain. A section's lines act on what it passes on
+    like one 2 x 2 matrix, so a chain is walked section by section.
+    """
+    before, after = np.ones((len(starts), 2)), np.ones((len(starts), 2))
+    if not len(several):
+        return before, after
+    acts = emit[starts][:, :, None] * np.eye(2)
+    for t in range(1, counts[several].max()):
+        longer = several[counts[several] > t]
+        product = acts[longer] @ step * emit[starts[longer] + t][:, None, :]
+        acts[longer] = product / product.sum(axis=(1, 2), keepdims=True)
+    by_place = several[np.argsort(place[several], kind="stable")]
+    later = np.split(by_place, np.flatnonzero(np.diff(place[by_place])) + 1)[1:]
+    for side in later:
+        before[side] = _shares_of(np.einsum("ni,nij->nj", before[side - 1], acts[side - 1]) @ step)
+    for side in reversed(later):
+        after[side - 1] = _shares_of(np.einsum("nij,nj->ni", acts[side], after[side]) @ step.T)
+    return before, after
 
 
 def learn(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +165,7 @@ def learn(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         parts.append(with_neighbours(measures, first))
         for label, a, b in zip(labels[start:], first[:-1], first[1:]):
             targets += [label] * (b - a)
-            bounds += (bounds[-1] + np.append(np.arange(CHAIN_LINES, b - a, CHAIN_LINES), b - a)).tolist() if b > a else []
+            bounds += [bounds[-1] + b - a] if b > a else []
     lines, target, first = np.concatenate(parts), np.asarray(targets, float), np.asarray(bounds)
     weights, moves = np.zeros(lines.shape[1]), np.zeros((2, 2))
     if not len(lines):
@@ -195,8 +224,9 @@ def classify_quality(documents: DataFrame, labels: DataFrame, folds: int = 3, he
     """One row per document: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
 
     Learns from ``labels`` (``doc_id``, ``quality``) outside the fold
-    ``held_out``, from at most TRAINING_DOCUMENTS rows. Only texts are scored.
-    Without labels every text with a line scores 0.5.
+    ``held_out``, from at most TRAINING_DOCUMENTS rows. Only texts are scored, in
+    full. Without labels every text with a line scores 0.5; null and empty texts
+    score 0. Repeated rows each get their row, and empty tables give none.
     """
     weights, moves = fit_quality(training_texts(documents, labels, "quality", folds, held_out, TRAINING_DOCUMENTS))
     return score_quality(documents, weights, moves).select(

@@ -217,6 +217,25 @@ def test_chain_marginals_equal_enumeration():
         assert np.allclose(good[a:b], sums / total)
 
 
+def test_long_chains_are_one_whole():
+    rng = np.random.default_rng(2)
+    evidence, moves, first = rng.normal(0, 2, 700), rng.normal(0, 2, (2, 2)), np.array([0, 1, 65, 65, 630, 700])
+    good, expected = chain_marginals(evidence, moves, first)
+    moved = np.zeros((2, 2))
+    for a, b in zip(first[:-1], first[1:]):
+        # Line by line, in logarithms.
+        own = np.stack([np.zeros(b - a), evidence[a:b]], axis=1)
+        ahead, behind = own.copy(), np.zeros((b - a, 2))
+        for i in range(1, b - a):
+            ahead[i] += np.logaddexp(*(ahead[i - 1][:, None] + moves))
+            behind[-i - 1] = np.logaddexp(*(moves + own[-i] + behind[-i]).T)
+        total = np.logaddexp(*ahead[-1]) if b > a else 0
+        assert np.allclose(good[a:b], np.exp(ahead + behind - total)[:, 1])
+        for i in range(1, b - a):
+            moved += np.exp(ahead[i - 1][:, None] + moves + own[i] + behind[i] - total)
+    assert np.allclose(expected, moved)
+
+
 def labelled(spark, spoil):
     """Documents of made-up words; every third is spoilt and labelled 1."""
     rng = random.Random(6)
