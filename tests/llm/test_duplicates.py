@@ -61,6 +61,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent, bl
     assert any(i != c for i, c in expected.items())
 
 
+def test_shared_passages_make_no_large_neighbourhoods(spark, monkeypatch):
+    """Made-up texts that quote the same passage, every tenth with a near copy."""
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 20)
+    compared, similar_links = [], ngram_join.similar_links
+
+    def counted(texts, members, *args):
+        compared.append(members.groupBy("component").count().agg({"count": "max"}).first()[0])
+        return similar_links(texts, members, *args)
+
+    monkeypatch.setattr(ngram_join, "similar_links", counted)
+    rng = random.Random(6)
+    texts = [" ".join([f"w{rng.randrange(10**6)}" for _ in range(150)] + [f"common{i}" for i in range(40)]) for _ in range(200)]
+    texts += [f"new {text}" for text in texts[::10]]
+    found = near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i if i < 200 else 10 * (i - 200) for i in range(220)}
+    assert compared[0] < 20
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
