@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moradia.operators.joins import hot_keys, is_bounded, salted_left_join
+from moradia.operators.joins import broadcast_if_bounded, hot_keys, is_bounded, salted_left_join
 from moradia.schemas import RAW_SCHEMAS
 from moradia.session import new_run_dir
 from moradia.sources.tables import Portfolio, load_portfolio, read_table, table_path
 
 KEPT, CONFLICTING, ORPHAN = "mantida", "conflitante", "orfa"
 
+# Up to so many keys with several rows are broadcast.
+SENT_KEYS = 4_000_000
+
 # Each table's key, and the column by which it refers to the one that holds it.
 REFERENCES = {
     "projetos": ("id_projeto", "id_municipio"),
@@ -32,11 +35,19 @@ def unique_rows(df: DataFrame, key: str) -> DataFrame:
 
     ``conflito`` is true where other rows have the same ``key``; a null key is
     never in conflict.
+
+    Only rows whose key occurs again can be in conflict. While such keys are
+    few, all other rows are shuffled once only, to count them.
     """
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copias"))
-    shared = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    joined = rows.join(shared, key, "left")
-    return joined.select(*df.columns, "copias", F.col("n").isNotNull().alias("conflito"))
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    suspects = df.join(broadcast_if_bounded(repeated, SENT_KEYS), key, "left_semi").select(*df.columns).distinct()
+    shared = suspects.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key, F.lit(True).alias("varias"))
+    if is_bounded(shared, SENT_KEYS):
+        joined = rows.join(F.broadcast(shared), key, "left")
+    else:
+        joined = salted_left_join(rows, shared, key, hot_keys(df, key))
+    return joined.select(*df.columns, "copias", F.col("varias").isNotNull().alias("conflito"))
 
 
 def with_reason(rows: DataFrame, reference: str, parents: DataFrame) -> DataFrame:
