@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The keys are cut into so many ranges at most, each with a fingerprint.
+from moradia.operators.joins import broadcast_if_bounded
+
+# The keys are cut into ranges, each with a fingerprint: so many ranges at least, and no range with more keys than this.
 KEY_RANGES = 100_000
+KEYS_PER_RANGE = 32
+# Up to so many ranges that differ are broadcast.
+SENT_RANGES = 2_000_000
 
 CHANGED, ADDED, REMOVED = "alterado", "novo", "removido"
 
@@ -22,12 +27,13 @@ def diff_exports(before: DataFrame, after: DataFrame, key: str, ranges: int = KE
     Each range of keys gets a fingerprint of its rows in both exports together,
     in which equal rows cancel out. Only rows of ranges that differ are
     compared, so two large exports with few differences are read twice but
-    hardly shuffled.
+    hardly shuffled. Ranges stay as narrow when the exports grow, so the share
+    of rows to compare does not grow with them.
     """
     columns = [c for c in before.columns if c != key]
     sides = [df.select(key, *columns) for df in (before, after)]
     first, last = sides[0].select(key).union(sides[1].select(key)).agg(F.min(key), F.max(key)).first()
-    width = (int(last or 0) - int(first or 0)) // ranges + 1
+    width = min((int(last or 0) - int(first or 0)) // ranges + 1, KEYS_PER_RANGE)
     place = F.floor((F.col(key).cast("decimal(20,0)") - F.lit(int(first or 0))) / F.lit(width)).cast("bigint")
 
     values = [F.col(key), *columns, *(F.isnull(c) for c in columns)]
@@ -36,8 +42,7 @@ def diff_exports(before: DataFrame, after: DataFrame, key: str, ranges: int = KE
         for side, sign in zip(sides, (-1, 1))
     ]
     sums = marks[0].union(marks[1]).groupBy("range").agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"), F.sum("rows").alias("rows"))
-    # One row for each range at most.
-    differing = F.broadcast(sums.where("a <> 0 OR b <> 0 OR rows <> 0").select("range"))
+    differing = broadcast_if_bounded(sums.where("a <> 0 OR b <> 0 OR rows <> 0").select("range"), SENT_RANGES)
     old, new = (
         side.withColumn("range", place).join(differing, "range", "left_semi").select(key, F.struct(*columns).alias(name))
         for side, name in zip(sides, ("old", "new"))
