@@ -29,14 +29,19 @@ def near_tax_ids(*registers: DataFrame) -> DataFrame:
     typed = registers[0].select("cpf")
     for register in registers[1:]:
         typed = typed.unionByName(register.select("cpf"))
-    counted = typed.select(cpf_digits(F.col("cpf"), (10, 11)).alias("id")).where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias("n"))
+    digits = typed.select(cpf_digits(F.col("cpf"), (10, 11)).alias("digits")).where("digits IS NOT NULL")
+    # An id travels as one number: its digits, then 1 if there are eleven. That is half the size of its text.
+    eleven = F.length("digits") == 11
+    counted = digits.select((F.col("digits").cast("bigint") * 2 + eleven.cast("bigint")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
 
-    # Digits as a number: what is left without the one at each place has ten digits, too.
-    number = F.col("id").cast("bigint")
+    # What is left without the digit at each place has ten digits, too.
+    number = F.shiftright("id", 1)
     shorter = F.array_distinct(F.array(*(F.call_function("div", number, F.lit(10 ** (k + 1))) * 10**k + number % 10**k for k in range(11))))
-    entries = counted.select("id", "n", F.explode(F.when(F.length("id") == 11, shorter).otherwise(F.array(number))).alias("rest"))
+    entries = counted.select("id", "n", F.explode(F.when(F.col("id") % 2 == 1, shorter).otherwise(F.array(number))).alias("rest"))
     twice = entries.groupBy("rest").agg(F.count("*").alias("entries")).where("entries > 1").select("rest")
     shared = entries.join(twice, "rest", "left_semi").groupBy("rest").agg(F.collect_list(F.struct("id", "n")).alias("ids"))
+    text = F.transform("ids", lambda e: F.struct(F.lpad(F.shiftright(e["id"], 1).cast("string"), (e["id"] % 2 + 10).cast("int"), F.lit("0")).alias("id"), e["n"].alias("n")))
+    shared = shared.select("rest", text.alias("ids"))
     pairs = shared.select("rest", "ids", F.explode("ids").alias("a")).select("rest", "a", F.explode("ids").alias("b")).where("a.id < b.id")
 
     a, b = F.col("a.id"), F.col("b.id")
