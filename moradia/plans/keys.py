@@ -50,17 +50,18 @@ def unique_rows(df: DataFrame, key: str) -> DataFrame:
     return joined.select(*df.columns, "copias", F.col("varias").isNotNull().alias("conflito"))
 
 
-def with_reason(rows: DataFrame, reference: str, parents: DataFrame) -> DataFrame:
+def with_reason(rows: DataFrame, reference: str, parents: DataFrame, source: DataFrame) -> DataFrame:
     """``rows`` of ``unique_rows`` with ``motivo``: kept, in conflict, or an orphan.
 
     ``parents`` has one column of unique ids, named ``reference``. They are
-    broadcast while they are few; beyond that, frequent references are spread.
+    broadcast while they are few; beyond that, references that are frequent in
+    ``source``, the table that ``rows`` come from, are spread.
     """
     known = parents.where(F.col(reference).isNotNull()).withColumn("existe", F.lit(True))
     if is_bounded(known):
         found = rows.join(F.broadcast(known), reference, "left")
     else:
-        found = salted_left_join(rows, known, reference, hot_keys(rows, reference))
+        found = salted_left_join(rows, known, reference, hot_keys(source, reference))
     orphan = F.col(reference).isNotNull() & F.col("existe").isNull()
     reason = F.when(F.col("conflito"), CONFLICTING).when(orphan, ORPHAN).otherwise(KEPT)
     return found.select(*rows.columns, reason.alias("motivo")).drop("conflito")
@@ -76,7 +77,8 @@ def enforce_keys(spark: SparkSession, raw: Portfolio, out_folder: str) -> DataFr
     parents = {"id_municipio": raw.municipios.select("id_municipio")}
     counts = []
     for name, (key, reference) in REFERENCES.items():
-        marked = with_reason(unique_rows(getattr(raw, name), key), reference, parents[reference])
+        table = getattr(raw, name)
+        marked = with_reason(unique_rows(table, key), reference, parents[reference], table)
         seen = Observation(f"keys_{name}_{uuid.uuid4().hex}")
         measures = {
             "linhas": F.sum("copias"),
