@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moradia.functions.bands import income_band
@@ -12,6 +12,8 @@ from moradia.session import new_run_dir
 from moradia.sources.tables import read_raw
 
 SUBSTITUTED, SWAPPED, MISSING = "trocado", "invertido", "faltante"
+# Marks an entry of an id from which no digit went.
+WHOLE = 110
 
 
 def near_tax_ids(*registers: DataFrame) -> DataFrame:
@@ -34,14 +36,26 @@ def near_tax_ids(*registers: DataFrame) -> DataFrame:
     eleven = F.length("digits") == 11
     counted = digits.select((F.col("digits").cast("bigint") * 2 + eleven.cast("bigint")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
 
-    # What is left without the digit at each place has ten digits, too.
+    # What is left without the digit at each place has ten digits, too. An entry keeps only that and the digit that went, with its place.
     number = F.shiftright("id", 1)
-    shorter = F.array_distinct(F.array(*(F.call_function("div", number, F.lit(10 ** (k + 1))) * 10**k + number % 10**k for k in range(11))))
-    entries = counted.select("id", "n", F.explode(F.when(F.col("id") % 2 == 1, shorter).otherwise(F.array(number))).alias("rest"))
+    digit = [F.call_function("div", number, F.lit(10**k)) % 10 for k in range(11)]
+    shorter = [
+        # Of equal digits in a row, each leaves the same.
+        F.when(F.lit(True) if k == 0 else digit[k] != digit[k - 1], _entry(F.call_function("div", number, F.lit(10 ** (k + 1))) * 10**k + number % 10**k, digit[k] + 10 * k))
+        for k in range(11)
+    ]
+    listed = F.when(F.col("id") % 2 == 1, F.array_compact(F.array(*shorter))).otherwise(F.array(_entry(number, F.lit(WHOLE))))
+    entries = counted.select("n", F.inline(listed))
     twice = entries.groupBy("rest").agg(F.count("*").alias("entries")).where("entries > 1").select("rest")
-    shared = entries.join(twice, "rest", "left_semi").groupBy("rest").agg(F.collect_list(F.struct("id", "n")).alias("ids"))
-    text = F.transform("ids", lambda e: F.struct(F.lpad(F.shiftright(e["id"], 1).cast("string"), (e["id"] % 2 + 10).cast("int"), F.lit("0")).alias("id"), e["n"].alias("n")))
-    shared = shared.select("rest", text.alias("ids"))
+    shared = entries.join(twice, "rest", "left_semi").groupBy("rest").agg(F.collect_list(F.struct("gone", "n")).alias("ids"))
+    rest = F.lpad(F.col("rest").cast("string"), 10, "0")
+
+    def restored(entry: Column) -> Column:
+        place = F.lit(10) - F.floor(entry["gone"] / 10).cast("int")
+        whole = F.concat(F.substring(rest, F.lit(1), place), (entry["gone"] % 10).cast("string"), F.substring(rest, place + 1, F.lit(10)))
+        return F.struct(F.when(entry["gone"] == WHOLE, rest).otherwise(whole).alias("id"), entry["n"].alias("n"))
+
+    shared = shared.select("rest", F.transform("ids", restored).alias("ids"))
     pairs = shared.select("rest", "ids", F.explode("ids").alias("a")).select("rest", "a", F.explode("ids").alias("b")).where("a.id < b.id")
 
     a, b = F.col("a.id"), F.col("b.id")
@@ -61,6 +75,10 @@ def near_tax_ids(*registers: DataFrame) -> DataFrame:
     )
 
 
+def _entry(rest: Column, gone: Column) -> Column:
+    return F.struct(rest.alias("rest"), gone.cast("int").alias("gone"))
+
+
 def _without(digits, place):
     """``digits`` without the one at ``place``, counted from 1."""
     return F.concat(F.left(digits, place - 1), F.substring(digits, place + 1, F.lit(11)))
