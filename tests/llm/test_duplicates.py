@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moradia.llm import ngram_join, vector_join
@@ -79,6 +80,14 @@ def test_shared_passages_make_no_large_neighbourhoods(spark, monkeypatch):
     assert compared[0] < 20
 
 
+def test_copies_become_neighbours_of_the_smallest():
+    """Made-up copies in one piece: a star, not a chain that takes a round for each doubling of its length."""
+    ids = [7, 3, 9, 5, 8]
+    piece = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(["one two three four five six"] * 5)], names=["doc_id", "text"])
+    (sets,) = ngram_join._set_reader(5, 80)(iter([piece]))
+    assert dict(zip(ids, sets.column("neighbours").to_pylist())) == {7: [3], 3: [], 9: [3], 5: [3], 8: [3]}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
